@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,12 +46,8 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 def read_or_empty(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
     """The table at ``path``, or an empty one with ``schema`` when it does not exist yet."""
-    if path:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+    if path and path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
