@@ -125,3 +125,17 @@ def cast_as(c, type_name: str) -> Column:
     if caster is None:
         return _col(c)
     return caster(c)
+
+
+# The same day reading in DuckDB SQL, for the reference queries kept beside
+# the jobs; ``{x}`` stands for the text expression.
+READABLE_DATE_SQL = (
+    "(CASE WHEN regexp_full_match(trim({x}), '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') "
+    "THEN try_strptime(trim({x}), '%d/%m/%Y')::DATE "
+    "WHEN regexp_full_match(trim({x}), '\\d{{1,2}}-\\d{{1,2}}-\\d{{4}}') "
+    "THEN try_strptime(trim({x}), '%d-%m-%Y')::DATE "
+    "WHEN regexp_full_match(trim({x}), '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}') "
+    "THEN try_strptime(trim({x}), '%Y-%m-%d')::DATE "
+    "WHEN regexp_full_match(trim({x}), '\\d{{4}}/\\d{{1,2}}/\\d{{1,2}}') "
+    "THEN try_strptime(trim({x}), '%Y/%m/%d')::DATE END)"
+)
