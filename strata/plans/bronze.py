@@ -383,6 +383,23 @@ def registered_partition_counts(spark: SparkSession, database: str, tables: Sequ
     return union_by_name(partition_counts(spark.table(f"`{database}`.`{t}`").select(partition), t) for t in tables)
 
 
+def register_bronze_tables(spark: SparkSession, source_dir: str, database: str = "bronze") -> DataFrame:
+    """Land the run-partitioned tables as a bronze layer, register it in the catalog, count through it.
+
+    Each table is written once to a fresh layer folder partitioned by its run
+    column; registration then creates one catalog table per folder and syncs
+    its partitions, so the counts are read back through the catalog.
+    """
+    root = run_folder(spark, "bronze_layer")
+    for table in LANDED_WITH_RUNS:
+        landed = read_table(spark, source_dir, table)
+        text = landed.select(*[F.col(c).cast("string").alias(c) for c in landed.columns])
+        text.write.mode("errorifexists").partitionBy(RUN_COLUMN).parquet(os.path.join(root, table))
+    db = f"{database}_{os.path.basename(root).replace('-', '_')}"
+    tables = register_layer(spark, root, db)
+    return registered_partition_counts(spark, db, tables)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 _MOD = READABLE_DATE_SQL.format(x="lastmodifieddate")
@@ -433,3 +450,9 @@ UNION ALL
 SELECT 'erp_inventory_balance', 'erp_inventory_balance', max({_MOD}), count({_MOD}), count(*) - count({_MOD})
 FROM erp_inventory_balance
 """
+
+REGISTER_BRONZE_TABLES_SQL = """
+SELECT 'erp_transaction' AS table_name, execution_date, count(*) AS row_count FROM erp_transaction GROUP BY 2
+UNION ALL SELECT 'erp_item', execution_date, count(*) FROM erp_item GROUP BY 2
+UNION ALL SELECT 'erp_inventory_balance', execution_date, count(*) FROM erp_inventory_balance GROUP BY 2
+"""

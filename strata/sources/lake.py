@@ -83,14 +83,18 @@ def append_partitioned(df: DataFrame, path: str, keys: list[str], sort_within: l
 class ControlTable:
     """Append-only state rows (watermarks, applied batches) kept as Parquet.
 
-    Each run appends one small file; the newest row per table is the state.
+    Each append writes one small file into a folder of its own, so appends
+    made concurrently (tables extracted in parallel) never share a commit
+    folder; the newest row per table is the state.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
 
     def rows(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, self.schema)
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
 
     def latest(self, table_name: str, order_column: str = "updated_at"):
         """The newest state row of ``table_name`` as a ``Row``, or None."""
@@ -100,4 +104,6 @@ class ControlTable:
 
     def append(self, values: list[dict]) -> None:
         if values:
-            self.spark.createDataFrame(values, self.schema).coalesce(1).write.mode("append").parquet(self.path)
+            stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+            folder = os.path.join(self.path, f"append_{stamp}_{uuid.uuid4().hex[:8]}")
+            self.spark.createDataFrame(values, self.schema).coalesce(1).write.mode("errorifexists").parquet(folder)

@@ -16,6 +16,7 @@ CASES = [
     (bronze.bronze_partitions, bronze.BRONZE_PARTITIONS_SQL),
     (bronze.bronze_watermark_history, bronze.BRONZE_WATERMARK_HISTORY_SQL),
     (bronze.max_modified_date, bronze.MAX_MODIFIED_DATE_SQL),
+    (bronze.register_bronze_tables, bronze.REGISTER_BRONZE_TABLES_SQL),
 ]
 
 
