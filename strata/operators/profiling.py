@@ -92,7 +92,10 @@ def vote_types(flags: DataFrame, votes: DataFrame, threshold: float = VOTE_THRES
     its own class.  The first class of date, boolean, int, double holding at
     least ``threshold`` of the votes wins, else string.
     """
-    joined = flags.join(votes, ["table_name", "column_name"], "left")
+    return _decide(flags.join(votes, ["table_name", "column_name"], "left"), threshold)
+
+
+def _decide(joined: DataFrame, threshold: float) -> DataFrame:
     float_column = F.col("float_column")
     voters = F.coalesce(F.col("voters"), F.lit(0)).cast("bigint")
     final = {}
@@ -106,9 +109,32 @@ def vote_types(flags: DataFrame, votes: DataFrame, threshold: float = VOTE_THRES
                          *[f"{name}_votes" for name in CLASS_NAMES], "voters", winner.alias("inferred_type"))
 
 
+def column_votes(counts: DataFrame) -> DataFrame:
+    """Column flags and class votes of every column in one aggregation over the value counts.
+
+    The same figures as :func:`column_flags` and :func:`class_votes` (over
+    all values), without a second aggregation and a join.
+    """
+    v, n = F.col("value"), F.col("occurrences")
+    missing = is_vote_missing(v)
+    marked = counts.select(
+        "table_name", "column_name", n, missing.alias("_missing"), is_number(v).alias("_number"),
+        has_fraction_or_exponent(v).alias("_fraction"), F.when(~missing, classify_value(v)).alias("_class"))
+    m, num = F.col("_missing"), F.col("_number")
+    stats = marked.groupBy("table_name", "column_name").agg(
+        F.sum(F.when(~m, n).otherwise(0)).alias("non_missing"),
+        F.sum(F.when(m, n).otherwise(0)).alias("missing"),
+        F.sum(F.when(~m & ~num, n).otherwise(0)).alias("non_numbers"),
+        F.sum(F.when(~m & num & F.col("_fraction"), n).otherwise(0)).alias("fractions"),
+        *[F.sum(F.when(F.col("_class") == name, n).otherwise(0)).alias(f"{name}_votes") for name in CLASS_NAMES])
+    float_column = (F.col("non_numbers") == 0) & ((F.col("fractions") > 0) | (F.col("missing") > 0))
+    return stats.select("table_name", "column_name", "non_missing", float_column.alias("float_column"),
+                        F.col("non_missing").alias("voters"), *[f"{name}_votes" for name in CLASS_NAMES])
+
+
 def infer_types(counts: DataFrame, threshold: float = VOTE_THRESHOLD) -> DataFrame:
     """Vote over every value of every column (see :func:`column_flags` and the class rule)."""
-    return vote_types(column_flags(counts), class_votes(counts), threshold).drop("voters")
+    return _decide(column_votes(counts), threshold).drop("voters")
 
 
 def sample_per_column(cells: DataFrame, n: int = 1000, seed: int = 42, oversample: float = 3.0) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.values import parse_date, to_double
-from strata.operators.relational import (any_nonzero, effective_at, latest_per_key, money_sum, top_k,
+from strata.operators.relational import (any_nonzero, latest_per_key, money_sum, top_k,
                                          where_flags, with_lookup)
 from strata.plans.specs import read_table
 
