@@ -29,7 +29,7 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
@@ -103,9 +103,17 @@ class SnapshotSink:
     def __init__(self, spark: SparkSession, root: str, name: str, ddl: str):
         self.spark, self.root, self.name, self.ddl = spark, root, name, ddl
         self.control = ControlTable(spark, os.path.join(root, "_control", name), STREAM_CONTROL_DDL)
+        self._state = None
 
     def state(self):
-        return self.control.latest(self.name, order_column="batch_id")
+        """The newest control row; read once, then kept as this sink commits (it is the only writer)."""
+        if self._state is None:
+            self._state = self.control.latest(self.name, order_column="batch_id")
+        return self._state
+
+    def _commit(self, row: dict) -> None:
+        self.control.append([row])
+        self._state = Row(**{c: row.get(c) for c in _names(STREAM_CONTROL_DDL)})
 
     def current(self) -> DataFrame:
         state = self.state()
@@ -122,10 +130,10 @@ class SnapshotSink:
         snapshot = new_snapshot_path(self.root, self.name)
         written = Observation(f"{self.name}_rows_{batch_id}_{os.urandom(4).hex()}")
         write_snapshot(table.observe(written, F.count(F.lit(1)).alias("rows")), snapshot)
-        self.control.append([{
+        self._commit({
             "table_name": self.name, "snapshot_path": snapshot, "batch_id": int(batch_id),
             "total_records": int(written.get["rows"]), "updated_at": dt.datetime.now(dt.timezone.utc), **facts(),
-        }])
+        })
 
 
 class SilverStream:
@@ -151,14 +159,15 @@ class SilverStream:
         self.ddl = spec_ddl(spec)
         self.path = os.path.join(root, self.name)
         self.control = ControlTable(spark, os.path.join(root, "_control", self.name), STREAM_CONTROL_DDL)
+        self._state = None
 
     def landed_schema(self) -> str:
         """All-text declared schema of a landed file: the spec columns, dropped ones and the run column."""
         cols = [*self.spec.columns, *self.spec.drop, self.spec.run_column]
         return ", ".join(f"`{c}` string" for c in cols)
 
-    def state(self):
-        return self.control.latest(self.name, order_column="batch_id")
+    state = SnapshotSink.state
+    _commit = SnapshotSink._commit
 
     def committed(self, spark: SparkSession, state) -> DataFrame:
         if state is None or not path_exists(spark, self.path):
@@ -186,12 +195,12 @@ class SilverStream:
         (fresh.observe(written, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}")))
         previous = state.total_records if state is not None else 0
-        self.control.append([{
+        self._commit({
             "table_name": self.name, "snapshot_path": self.path, "batch_id": int(batch_id),
             "first_batch_ts": None, "last_batch_ts": _later(m.get("last"), state.last_batch_ts if state else None),
             "batch_rows": int(m.get("n") or 0), "total_records": previous + int(written.get["rows"]),
             "updated_at": dt.datetime.now(dt.timezone.utc),
-        }])
+        })
 
 
 class DimensionStream(SnapshotSink):
