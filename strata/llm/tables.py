@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import run_folder
 
@@ -22,3 +23,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(run_folder(df.sparkSession, name), "part")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fold(doc_id: Column, folds: int) -> Column:
+    """A document's part out of ``folds``, the same in every run."""
+    return F.crc32(doc_id.cast("string")) % folds
