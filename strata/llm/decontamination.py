@@ -3,7 +3,8 @@
 A document can only hold a window of a benchmark item if it holds the window's rarest
 shingle.  So each window is looked up by that one shingle, where its place in the window
 also tells where the window would begin; windows whose rarest shingle occurs nowhere are
-out at once.  What is left is compared word by word.
+out at once.  For the rest, all shingles of the window have to follow one another in the
+document.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from strata.llm.url_rules import LOWER, UPPER
 
 WINDOW = 13
 SHINGLE = 5
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -37,18 +39,13 @@ def _places(texts: DataFrame, sizes: list[int], *keep: str) -> DataFrame:
     return parts[0] if len(parts) == 1 else parts[0].union(_places(texts, sizes[1:], *keep))
 
 
-def _items(benchmark: DataFrame) -> DataFrame:
-    items = benchmark.where("item_id is not null").select("item_id", words("text").alias("words")).where("size(words) > 0").distinct()
-    return items.select("item_id", "words", F.least(F.size("words"), F.lit(WINDOW)).alias("length"), F.least(F.size("words"), F.lit(SHINGLE)).alias("shingle_size"))
-
-
 def _anchors(items: DataFrame, shingles: DataFrame, counts: DataFrame) -> DataFrame:
     """For each window of each item, its rarest shingle and that shingle's place in the item."""
-    windows = items.select("item_id", "words", "length", "shingle_size", F.explode(F.expr("sequence(0, size(words) - length)")).alias("start"))
-    inside = windows.join(shingles, ["item_id", "words", "shingle_size"]).where("at between start and start + length - shingle_size")
+    windows = items.select("item", "length", F.explode(F.expr("sequence(0, size(words) - length)")).alias("start"))
+    inside = windows.join(shingles, "item").where("offset between start and start + length - shingle_size")
     known = inside.join(counts, ["shingle", "shingle_size"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    rarest = known.groupBy("item_id", "words", "length", "start").agg(F.min(F.struct("n", "shingle", "at", "shingle_size")).alias("rarest"))
-    return rarest.where("rarest.n > 0").select("item_id", "words", "length", "start", "rarest.shingle", "rarest.shingle_size", F.col("rarest.at").alias("offset"))
+    rarest = known.groupBy("item", "length", "start").agg(F.min(F.struct("n", "shingle", "offset", "shingle_size")).alias("rarest"))
+    return rarest.where("rarest.n > 0").select("item", "length", "start", "rarest.shingle", "rarest.shingle_size", "rarest.offset")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -59,29 +56,36 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     window), items (ids of items with such windows, as text, sorted) and contaminated
     (at least one word in twenty is hit).  Null texts have no words; items without words
     or id match nothing.  Rows that share a doc_id are judged each by its own text.
+
+    Texts are read twice but never moved: only places where a benchmark shingle occurs
+    are, and the shingles at neighbouring places show whether a whole window does.
     """
-    items = saved(_items(benchmark), "items")
-    sizes = sorted(r[0] for r in items.select("shingle_size").distinct().collect()) or [SHINGLE]
-    shingles = _places(items.drop("shingle_size"), sizes, "item_id", "words").join(items.select("item_id", "words", "shingle_size"), ["item_id", "words", "shingle_size"])
-    wanted = saved(shingles.select("shingle", "shingle_size").distinct(), "shingles")
-    texts = docs.select("doc_id", words("text").alias("words"))
-    found = _places(texts.withColumn("n_words", F.size("words")), sizes, "doc_id", "n_words").join(wanted, ["shingle", "shingle_size"])
-    found = saved(found, "found")
-    counts = found.groupBy("shingle", "shingle_size").agg(F.count("*").alias("n"))
-    anchors = _anchors(items, shingles, counts)
-    possible = (
-        found.join(anchors, ["shingle", "shingle_size"]).withColumn("begin", F.expr("at - offset + start"))
-        .where("begin >= 0 and begin + length <= n_words")
-        .groupBy("doc_id", "item_id", "words", "length", (F.col("begin") - F.col("start")).alias("shift")).agg(F.collect_set("start").alias("starts"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", F.col("words").alias("item"), "length", "shift", "starts")).alias("possible")))
-    possible = saved(possible, "possible")
-    # Places, from 0, where a window of the item begins in the document.
-    begins = ("transform(filter(p.starts, s -> slice(words, p.shift + s + 1, p.length) = slice(p.item, s + 1, p.length)), s -> p.shift + s)")
-    matches = F.expr(f"filter(transform(coalesce(possible, array()), p -> named_struct('item_id', p.item_id, 'length', p.length, 'begins', {begins})), m -> size(m.begins) > 0)")
-    judged = texts.join(possible, "doc_id", "left").select("doc_id", F.size("words").alias("n_words"), matches.alias("matches"))
-    hit = F.expr("size(array_distinct(flatten(flatten(transform(matches, m -> transform(m.begins, b -> sequence(b, b + m.length - 1)))))))")
-    judged = judged.select("doc_id", F.col("n_words").cast("long").alias("n_words"), hit.cast("long").alias("n_hit"),
-                           F.array_sort(F.array_distinct(F.expr("transform(matches, m -> cast(m.item_id as string))"))).alias("items"))
+    items = benchmark.where("item_id is not null").select("item_id", words("text").alias("words")).where("size(words) > 0").distinct()
+    items = saved(items.select(F.xxhash64("item_id", "words").alias("item"), "item_id", "words",
+                               F.least(F.size("words"), F.lit(WINDOW)).alias("length"),
+                               F.least(F.size("words"), F.lit(SHINGLE)).alias("shingle_size")), "items")
+    sizes = [r[0] for r in items.select("shingle_size").distinct().orderBy("shingle_size").collect()] or [SHINGLE]
+    shingles = _places(items.select("item", "words", F.col("shingle_size").alias("own_size")), sizes, "item", "own_size").where(
+        "shingle_size = own_size").select("item", "shingle_size", F.col("at").alias("offset"), "shingle")
+    shingles = saved(shingles, "shingles")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("version"), words("text").alias("words")).withColumn("n_words", F.size("words"))
+    places = _places(texts, sizes, "version", "n_words")
+    found = saved(places.join(shingles.select("shingle", "shingle_size").distinct(), ["shingle", "shingle_size"]), "found")
+    anchors = _anchors(items, shingles, found.groupBy("shingle", "shingle_size").agg(F.count("*").alias("n")))
+
+    same = ["version", "item", "shift"]  # an item laid over a text at one place
+    possible = found.join(anchors, ["shingle", "shingle_size"]).withColumn("shift", F.expr("at - offset")).where(
+        "shift + start >= 0 and shift + start + length <= n_words").groupBy(*same, "length", "shingle_size").agg(F.collect_set("start").alias("starts"))
+    present = found.join(shingles, ["shingle", "shingle_size"]).withColumn("shift", F.expr("at - offset")).groupBy(*same).agg(F.collect_set("offset").alias("offsets"))
+    whole = "filter(starts, s -> size(array_except(sequence(s, s + length - shingle_size), offsets)) = 0)"
+    matches = possible.join(present, same).withColumn("whole", F.expr(whole)).where("size(whole) > 0").join(items.select("item", "item_id"), "item")
+    covered = F.expr("flatten(transform(whole, s -> sequence(shift + s, shift + s + length - 1)))")
+    hits = matches.groupBy("version").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list(covered)))).cast("long").alias("n_hit"),
+        F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    counted = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("version"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    judged = counted.join(hits, "version", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     return judged.withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
 
 

@@ -45,6 +45,13 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A fingerprint of each stretch ``starts[i]:ends[i]`` of codes: a polynomial, from prefix sums."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _power(_STEP, len(codes)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(_STEP_INVERSE, len(codes) + 1)[starts])
+
+
 class Words:
     """The words of some texts: byte ranges, fingerprints, and where each text's words begin.
 
@@ -75,10 +82,8 @@ class Words:
         return np.diff(self.first)
 
     def hashes(self) -> np.ndarray:
-        """A fingerprint of each word: a polynomial over its bytes, from prefix sums."""
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(self._codes[self.data] * _power(_STEP, len(self.data)), out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * _power(_STEP_INVERSE, len(self.data) + 1)[self.starts])
+        """A fingerprint of each word."""
+        return span_hashes(self._codes[self.data], self.starts, self.ends)
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
