@@ -30,7 +30,11 @@ PREFIX_WORDS = 4          # most words that a group's prefix has; 16 branches fo
 GROUP_SUFFIXES = 2 << 20  # suffixes that a group should not exceed
 BATCH_SUFFIXES = 2 << 20  # suffixes that a task sorts at once
 
-REMOVED = "doc_id long, runs array<long>"
+PART_WORDS = 1 << 20      # words of the texts that are cut together
+
+PACKED = pa.schema([("key", pa.int64()), ("docs", pa.binary()), ("counts", pa.binary()), ("runs", pa.binary())])
+PACKED_COLUMNS = "key long, docs binary, counts binary, runs binary"
+CUT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
 
 def _runs(words: Words, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,14 +73,21 @@ def prefix_groups(counts: np.ndarray, most: int) -> np.ndarray:
     return groups
 
 
-def _packed(group: int, ids: np.ndarray, runs: np.ndarray) -> tuple[int, bytes, bytes, bytes]:
-    """Runs in the order of their doc_id, which is written once with the number of its runs; 7 bytes a run."""
-    order = np.argsort(ids, kind="stable")
-    docs, counts = np.unique(ids, return_counts=True)
-    return group, docs.tobytes(), counts.astype(np.int32).tobytes(), runs[order].view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+def _packed(keys: np.ndarray, ids: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
+    """A row for each key: its runs by doc_id, each doc_id once with the number of its runs; 7 bytes a run."""
+    order = np.lexsort((ids, keys))
+    keys, ids, runs = keys[order], ids[order], runs[order]
+    rows, edges = [], np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1, append=keys[-1:] + 1))
+    for a, b in zip(edges[:-1], edges[1:]):
+        docs, counts = np.unique(ids[a:b], return_counts=True)
+        rows.append((int(keys[a]), docs.tobytes(), counts.astype(np.int32).tobytes(), runs[a:b].view(np.uint8).reshape(-1, 8)[:, :7].tobytes()))
+    columns = zip(*rows) if rows else ([], [], [], [])
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PACKED.types)], PACKED.names)
 
 
-def _unpacked(docs: bytes, counts: bytes, runs: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The doc_ids and runs of all rows."""
+    docs, counts, runs = (b"".join(packed[c].to_pylist()) for c in ("docs", "counts", "runs"))
     wide = np.zeros((len(runs) // 7, 8), np.uint8)
     wide[:, :7] = np.frombuffer(runs, np.uint8).reshape(-1, 7)
     return np.repeat(np.frombuffer(docs, np.int64), np.frombuffer(counts, np.int32)), wide.view(np.int64).ravel()
@@ -93,17 +104,15 @@ def _first_seen(ids: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _deal(batches: Iterator[pa.RecordBatch], run: int, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Runs by group, each with the smallest doc_id of the batch; repeats within the batch are settled already (group -1 and below)."""
+    """Runs by group, each with the smallest doc_id of the batch; repeats within the batch are settled already (keys below 0)."""
 
     def packed(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         ids, runs, own = (np.concatenate(x) for x in zip(*parts))
         order, begins, repeats = _first_seen(ids, runs)
-        rows = [_packed(-1 - int(ids[order[0]]) % 1024, ids[order[repeats]], runs[order[repeats]])] if repeats.any() else []
-        first = order[begins]
-        first = first[np.argsort(own[first], kind="stable")]
-        edges = np.flatnonzero(np.diff(own[first], prepend=-1, append=-1))
-        rows += [_packed(int(own[first[a]]), ids[first[a:b]], runs[first[a:b]]) for a, b in zip(edges[:-1], edges[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["group", "docs", "counts", "runs"])
+        own = own[order]
+        own[repeats] = -1 - ids[order[repeats]] % 1024
+        sent = begins | repeats
+        return _packed(own[sent], ids[order[sent]], runs[order[sent]])
 
     parts, size = [], 0
     for batch in slices(batches, "text"):
@@ -119,40 +128,40 @@ def _deal(batches: Iterator[pa.RecordBatch], run: int, groups: np.ndarray) -> It
         yield packed(parts)
 
 
-def _repeats(group: pa.Table) -> pa.Table:
-    """The runs of a group that a smaller doc_id has as well, by doc_id."""
-    parts = [_unpacked(*row) for row in zip(*(group[c].to_pylist() for c in ("docs", "counts", "runs")))]
-    ids, runs = (np.concatenate(x) for x in zip(*parts))
-    if group["group"][0].as_py() >= 0:
+def _repeats(group: pa.Table, parts: int) -> pa.Table:
+    """The runs of a group that a smaller doc_id has as well, by the part of the corpus that they are in."""
+    ids, runs = _unpacked(group)
+    if group["key"][0].as_py() >= 0:
         order, _, repeats = _first_seen(ids, runs)
         ids, runs = ids[order[repeats]], runs[order[repeats]]
-    order = np.argsort(ids, kind="stable")
-    docs, counts = np.unique(ids, return_counts=True)
-    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return pa.table({"doc_id": docs, "runs": pa.ListArray.from_arrays(pa.array(ends), pa.array(runs[order]))})
+    return pa.Table.from_batches([_packed(ids % parts, ids, runs)])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
-    """Texts without the words that repeated runs cover."""
-    for batch in slices(batches, "text"):
+def _cut(texts: pa.Table, removed: pa.Table, run: int) -> Iterator[pa.RecordBatch]:
+    """The texts of a part without the words that repeated runs cover."""
+    ids, known = _unpacked(removed)
+    order = np.argsort(ids, kind="stable")
+    ids, known = ids[order], known[order]
+    for batch in slices(iter(texts.to_batches()), "text"):
         words = Words(batch.column("text"))
         runs, text, _ = _runs(words, run)
         begins = np.searchsorted(text, np.arange(len(batch) + 1))
-        raw, kept, removed = words.data.tobytes(), [], []
-        for i, known in enumerate(batch.column("runs")):
-            own = raw[words.text_ends[i]:words.text_ends[i + 1]].split()
-            if known.is_valid:
-                hit = np.flatnonzero(np.isin(runs[begins[i]:begins[i + 1]], known.values.to_numpy()))
+        docs = batch.column("doc_id").fill_null(0).to_numpy()
+        first, last = np.searchsorted(ids, docs), np.searchsorted(ids, docs, side="right")
+        last = np.where(batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False), last, first)
+        raw, kept, removed_words = words.data.tobytes(), [], []
+        for i in range(len(batch)):
+            own = left = raw[words.text_ends[i]:words.text_ends[i + 1]].split()
+            if last[i] > first[i]:
+                hit = np.flatnonzero(np.isin(runs[begins[i]:begins[i + 1]], known[first[i]:last[i]]))
                 depth = np.zeros(len(own) + 1, np.int64)
                 np.add.at(depth, hit, 1)
                 np.add.at(depth, hit + run, -1)
                 left = [w for w, d in zip(own, np.cumsum(depth).tolist()) if not d]
-            else:
-                left = own
-            removed.append(len(own) - len(left))
+            removed_words.append(len(own) - len(left))
             kept.append(b" ".join(left))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
+            [batch.column("doc_id"), pa.array(words.counts, pa.int64()), pa.array(removed_words, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
             ["doc_id", "n_words", "n_removed", "text"])
 
 
@@ -170,13 +179,18 @@ def drop_repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
     counts = np.zeros(16**PREFIX_WORDS, np.int64)
     counts[census["prefix"]] = census["n"]
     groups = prefix_groups(counts, GROUP_SUFFIXES)
-    dealt = docs.mapInArrow(partial(_deal, run=run, groups=groups), "group long, docs binary, counts binary, runs binary")
+    parts = int(counts.sum()) // PART_WORDS | 1
+    dealt = docs.mapInArrow(partial(_deal, run=run, groups=groups), PACKED_COLUMNS)
 
     def repeats(group: pa.Table) -> pa.Table:
-        return _repeats(group)
+        return _repeats(group, parts)
+
+    def cut(texts: pa.Table, removed: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_cut(texts, removed, run), CUT)
 
-    removed = dealt.groupBy("group").applyInArrow(repeats, REMOVED).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
-    return docs.join(removed, "doc_id", "left").mapInArrow(partial(_cut, run=run), "doc_id long, n_words long, n_removed long, text string")
+    removed = dealt.groupBy("key").applyInArrow(repeats, PACKED_COLUMNS)
+    part = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(parts)).alias("key")
+    return docs.groupBy(part).cogroup(removed.groupBy("key")).applyInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
