@@ -7,9 +7,9 @@ chunk's keys: the chunk with each choice of ``ERRORS`` places left out.  With th
 values below all pairs with at most 11 of 20 differences meet; a pair at similarity
 0.8 stays apart once in 90,000 times.  Links are confirmed on full shingle sets.
 
-Within a bucket of equal keys, documents are compared with a few members first.
-Those linked so are one component; only pairs between different components are
-then compared in full, so a large family of copies costs no square.
+Within a bucket of equal keys, documents are measured against a few members first.
+Those linked so are one component; only pairs between different components, whose
+distances from those members allow a link, are then compared in full.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from strata.llm.words import Words, mix, shingle_sets, slices
 
 CHUNKS, WIDTH, ERRORS = 4, 5, 2
 PLACES = CHUNKS * WIDTH
+TURNS = 2  # members of a bucket that all others are measured against
+BITS = 512
+_BIT_SEEDS = mix(np.arange(101, 101 + BITS, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -63,28 +66,46 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for place in places:
                     key = key << np.uint64(16) ^ signatures[:, chunk * WIDTH + place]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(mix(key).view(np.int64)), batch.column("doc_id"), batch.column("signature")],
-                    ["key", "doc_id", "signature"])
+                    [pa.array(mix(key).view(np.int64)), batch.column("doc_id")], ["key", "doc_id"])
 
 
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures differ in few enough places to be promised by the keys."""
+def _bits(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """A longer signature with one bit of each minimum."""
+    for batch in slices(batches, "text"):
+        sets = shingle_sets(Words(batch.column("text"), fold_case=True), shingle)
+        values, begins = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+        bits = np.zeros((len(sets), BITS), bool)
+        for k, seed in enumerate(_BIT_SEEDS):
+            bits[:, k] = mix(np.minimum.reduceat(values * seed ^ (values >> np.uint64(29)), begins)) & np.uint64(1)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())], ["doc_id", "bits"])
+
+
+def _close(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose longer signatures differ in ``most`` bits at most."""
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, PLACES) for c in ("signature", "other_signature"))
-        yield batch.select(["doc_id", "other"]).filter(pa.array((a != b).sum(1) < CHUNKS * (ERRORS + 1)))
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("bits", "other_bits"))
+        yield batch.select(["doc_id", "other"]).filter(pa.array(np.bitwise_count(a ^ b).sum(1) <= most))
 
 
-def _similar(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs whose full shingle sets are similar enough."""
-    for batch in slices(batches, "text"):
-        ours, theirs = (shingle_sets(Words(batch.column(c), fold_case=True), shingle) for c in ("text", "other_text"))
-        keep = []
-        for a, b in zip(ours, theirs):
+def _sets_by_id(batch: pa.RecordBatch, ids: str, text: str, shingle: int) -> list[np.ndarray]:
+    """The shingle set of each row; a text that many pairs share is cut into words once."""
+    _, first, place = np.unique(batch.column(ids).to_numpy(), return_index=True, return_inverse=True)
+    texts = pa.RecordBatch.from_arrays([batch.column(text).take(pa.array(first))], ["text"])
+    sets = [s for part in slices(iter([texts]), "text") for s in shingle_sets(Words(part.column("text"), fold_case=True), shingle)]
+    return [sets[k] for k in place]
+
+
+def _distances(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """The Jaccard distance of each pair's full shingle sets."""
+    for batch in batches:
+        away = []
+        for a, b in zip(_sets_by_id(batch, "doc_id", "text", shingle), _sets_by_id(batch, "other", "other_text", shingle)):
             both = np.concatenate([a, b])
             both.sort()
             shared = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * shared >= percent * (len(both) - shared))
-        yield batch.select(["doc_id", "other"]).filter(pa.array(keep, pa.bool_()))
+            away.append(1 - shared / (len(both) - shared))
+        yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "other"]).columns, pa.array(away, pa.float64())], ["doc_id", "other", "away"])
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -103,26 +124,32 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     # Equal sets are one class, which its smallest doc_id stands for.
     classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
-    keys = classes.select(F.col("first_id").alias("doc_id"), "signature").mapInArrow(_keys, "key long, doc_id long, signature binary")
+    keys = classes.select(F.col("first_id").alias("doc_id"), "signature").mapInArrow(_keys, "key long, doc_id long")
     repeated = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     buckets = saved(keys.join(repeated, "key"), "buckets")
     texts = saved(docs.select(F.col("doc_id").cast("long"), "text").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    limit = 1 - percent / 100 + 1e-12
+
+    def measured(pairs: DataFrame) -> DataFrame:
         others = texts.toDF("other", "other_text")
-        return pairs.join(others, "other").join(texts, "doc_id").mapInArrow(
-            partial(_similar, shingle=shingle, percent=percent), "doc_id long, other long")
-
-    links, groups = None, buckets.select("doc_id", F.col("doc_id").alias("group")).distinct()
-    for turn in range(3):
-        placed = buckets.select("key", "doc_id").join(groups, "doc_id") if turn else buckets.select("key", "doc_id", F.col("doc_id").alias("group"))
-        centre = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "group")).alias("centre"))
-        pairs = placed.join(centre, "key").where("group <> centre.group").select(
-            "doc_id", F.col("centre.doc_id").alias("other")).distinct()
-        found = saved(confirmed(pairs), "links")
-        links = found if links is None else links.union(found)
-        groups = _grouped(buckets, links)
-    links = links.union(saved(confirmed(_between_groups(buckets.join(groups, "doc_id"))), "links"))
+        return saved(pairs.join(others, "other").join(texts, "doc_id").mapInArrow(
+            partial(_distances, shingle=shingle), "doc_id long, other long, away double"), "distances")
+
+    bits = texts.mapInArrow(partial(_bits, shingle=shingle), "doc_id long, bits binary").dropDuplicates(["doc_id"])
+    members = buckets.withColumn("group", F.col("doc_id"))
+    links = None
+    for turn in range(TURNS):
+        centre = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id"))["doc_id"].alias("other"))
+        led = members.join(centre, "key")
+        found = measured(led.where("doc_id <> other").select("doc_id", "other").distinct())
+        close = found.where(F.col("away") <= limit).select("doc_id", "other")
+        links = close if links is None else links.union(close)
+        led = led.join(found, ["doc_id", "other"], "left").withColumn(f"away_{turn}", F.coalesce("away", F.lit(0.0))).drop("other", "away", "group", "inside")
+        labels = components(links).toDF("doc_id", "group")
+        members = saved(_mixed(led.join(labels, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))), "members")
+    found = measured(_between_groups(members.join(bits, "doc_id"), limit))
+    links = links.union(found.where(F.col("away") <= limit).select("doc_id", "other"))
     labels = components(links).toDF("first_id", "low")
     return (
         sketches.join(classes.drop("signature"), ["set_a", "set_b"], "left").join(labels, "first_id", "left")
@@ -132,28 +159,29 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         .withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
-def _grouped(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Each document of the buckets with the component that ``links`` put it in."""
-    ids = buckets.select("doc_id").distinct()
-    labels = components(links).toDF("doc_id", "low")
-    return saved(ids.join(labels, "doc_id", "left").select("doc_id", F.coalesce("low", "doc_id").alias("group")), "groups")
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several groups; ``inside`` marks those of a bucket's largest group."""
+    sizes = members.groupBy("key", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    return members.join(largest.drop("groups"), "key").withColumn("inside", F.expr("group = largest")).drop("largest")
 
 
-def _between_groups(placed: DataFrame) -> DataFrame:
-    """All pairs within a bucket that lie in different groups and have close signatures.
+def _between_groups(members: DataFrame, limit: float) -> DataFrame:
+    """The pairs within a bucket that lie in different groups and may still be linked.
 
-    Only documents outside a bucket's largest group look for partners, so the
-    pairs within that group are never made.
+    Only documents outside a bucket's largest group look for partners, so the pairs
+    within that group are never made.  Distances obey the triangle inequality: two
+    documents whose distances from a common centre differ by more than ``limit`` are
+    further apart than that themselves.  Of the rest, long one-bit signatures tell most.
     """
-    sizes = placed.groupBy("key", "group").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
-    mixed = placed.join(largest, "key").withColumn("inside", F.expr("group = top.group"))
-    outside = mixed.where("not inside").select("key", "doc_id", "group", "signature")
-    others = mixed.select("key", F.col("doc_id").alias("other"), F.col("group").alias("other_group"),
-                          F.col("signature").alias("other_signature"), "inside")
-    return (outside.join(others, "key").where("group <> other_group and (inside or doc_id < other)")
-            .select("doc_id", "other", "signature", "other_signature")
-            .mapInArrow(_close, "doc_id long, other long").distinct())
+    # Bits of unequal minima differ half of the time; five standard deviations more are let through.
+    share = limit / 2
+    most = int(BITS * share + 5 * (BITS * share * (1 - share)) ** 0.5)
+    outside, others = members.where("not inside").alias("x"), members.alias("y")
+    near = [f"abs(x.away_{turn} - y.away_{turn}) <= {limit}" for turn in range(TURNS)]
+    pairs = outside.join(others, F.expr(" and ".join(["x.key = y.key", "x.group <> y.group", "(y.inside or x.doc_id < y.doc_id)", *near])))
+    return pairs.selectExpr("x.doc_id", "y.doc_id as other", "x.bits", "y.bits as other_bits").mapInArrow(
+        partial(_close, most=most), "doc_id long, other long").distinct()
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
