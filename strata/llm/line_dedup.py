@@ -67,7 +67,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     kept = copies.where(F.struct("doc_id", "version", "first").eqNullSafe(F.col("kept"))).select("chunk", F.col("bytes").alias("kept_bytes")).distinct()
     surplus = copies.where(~F.struct("doc_id", "version", "first").eqNullSafe(F.col("kept"))).join(kept, "chunk").where("bytes = kept_bytes")
     removed = saved(surplus.groupBy("version").agg(F.collect_set(F.struct("first", "last")).alias("removed")), "removed")
-    rows = docs.select(F.struct("*").alias("row"), version.alias("version")).join(removed, "version", "left")
+    # The list of removals grows with the corpus, so it is never broadcast.
+    rows = docs.select(F.struct("*").alias("row"), version.alias("version")).join(removed.hint("merge"), "version", "left")
     left = F.expr("array_join(filter(split(row.text, '\\n'), (line, n) -> not exists(removed, r -> n between r.first and r.last)), '\\n')")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(left)
     return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
