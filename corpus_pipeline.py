@@ -18,8 +18,8 @@ from strata.llm.tables import saved, table
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``; documents without an id stay."""
-    return docs.join(saved(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` but for the ids in ``dropped``, which grow with the corpus and are not broadcast; documents without an id stay."""
+    return docs.join(saved(dropped.select("doc_id"), "dropped").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
