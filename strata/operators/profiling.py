@@ -190,8 +190,8 @@ def completeness(df: DataFrame, table: str) -> DataFrame:
 
 
 def columns_with_data(df: DataFrame, group: Sequence[str] = (), exclude: Sequence[str] = ()) -> DataFrame:
-    """Per group, the columns that have a non-NULL value and a non-blank count above zero, numbered in order."""
-    columns = [c for c in df.columns if c not in group and c not in exclude]
+    """Per group, the columns that have a non-NULL value and a non-blank count above zero, numbered in order; the group columns count too."""
+    columns = [c for c in df.columns if c not in exclude]
     stats = []
     for i, c in enumerate(columns):
         text = F.col(c).cast("string")

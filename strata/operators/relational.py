@@ -135,6 +135,14 @@ def with_lookup(df: DataFrame, fk: str, lookup: DataFrame, lookup_key: str, valu
 
 
 def money_sum(c) -> Column:
-    """Sum of a money or quantity column, added as an exact decimal so the result
-    does not depend on the order the rows arrive in."""
-    return F.sum(_col(c).cast("decimal(38,10)")).cast("double")
+    """Sum of a money or quantity column.
+
+    Values that a decimal of ten places holds are added exactly, so their sum does
+    not depend on the order the rows arrive in; very large and very small ones are
+    added as doubles.
+    """
+    value = _col(c).cast("double")
+    decimal = F.when(F.abs(value) < 1e18, value.cast("decimal(38,10)"))
+    held = F.coalesce(F.abs(value - decimal.cast("double")) <= F.abs(value) * 1e-12, F.lit(False))
+    exact, rest = F.sum(F.when(held, decimal)).cast("double"), F.sum(F.when(~held, value))
+    return F.coalesce(exact + rest, exact, rest)

@@ -134,7 +134,7 @@ class BronzeExtractJob:
             return self._extract_one(ex, run_date)
         except Exception as exc:
             return {"table_name": ex.table, "rows": 0, "status": "failed", "watermark": None,
-                    "error": f"{type(exc).__name__}: {exc}"[:500]}
+                    "error": f"{type(exc).__name__}: {exc}"}
 
     def run(self, extracts: Sequence[Extract], run_date: str) -> list[dict]:
         """Extract every table (a few concurrently); returns one outcome per table, failures included."""
@@ -181,12 +181,19 @@ def _layer(job: BronzeExtractJob, tables: Sequence[str], columns: Sequence[str]
     return union_by_name(frames)
 
 
+def all_succeeded(outcomes: Sequence[dict]) -> None:
+    """Raise an error that names every table whose extract failed."""
+    failed = [f"{o['table_name']} ({o['error']})" for o in outcomes if o["status"] != "succeeded"]
+    if failed:
+        raise RuntimeError("extracts failed: " + "; ".join(failed))
+
+
 def ingest_bronze_transactions(spark: SparkSession, source_dir: str, run_date: str = EXAMPLE_RUN_DATE,
                                watermark: str | None = EXAMPLE_WATERMARK) -> DataFrame:
     """Extract the five subtypes for ``run_date`` into a fresh bronze layer and read back what landed."""
     types = [t.lower() for t in TRANSACTION_SUBTYPES]
     job = BronzeExtractJob(spark, run_folder(spark, "bronze"), {t: watermark for t in types} if watermark else {})
-    job.run(transaction_extracts(read_transaction_source(spark, source_dir)), run_date)
+    all_succeeded(job.run(transaction_extracts(read_transaction_source(spark, source_dir)), run_date))
     return _layer(job, types, TRANSACTION_MANIFEST)
 
 
@@ -201,7 +208,7 @@ def ingest_bronze_entities(spark: SparkSession, source_dir: str, run_date: str =
     """Extract item and inventory balance (incremental) and BOM (full) for ``run_date``."""
     initial = {t: watermark for t, (_, _, inc) in ENTITY_TABLES.items() if inc and watermark}
     job = BronzeExtractJob(spark, run_folder(spark, "bronze"), initial)
-    job.run(entity_extracts(spark, source_dir), run_date)
+    all_succeeded(job.run(entity_extracts(spark, source_dir), run_date))
     frames = []
     for table in ENTITY_TABLES:
         df = job.read(table)

@@ -76,7 +76,7 @@ def append_partitioned(df: DataFrame, path: str, keys: list[str], sort_within: l
     """
     out = df.hint("rebalance", *keys)
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+        out = out.sortWithinPartitions(*keys, *sort_within)  # the writer sorts again unless the keys come first
     out.write.mode("append").partitionBy(*keys).parquet(path)
 
 

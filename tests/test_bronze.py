@@ -74,3 +74,9 @@ def test_register_layer_drops_vanished_partitions(spark, tmp_path):
     spark.catalog.refreshTable("layer_test.t1")
     counts = {(r[0], r[1]): r[2] for r in bronze.registered_partition_counts(spark, "layer_test", tables).collect()}
     assert counts == {("t1", "2025-01-02"): 2}
+
+
+def test_a_failed_extract_is_an_error():
+    outcomes = [{"table_name": "a", "status": "succeeded", "error": None}, {"table_name": "b", "status": "failed", "error": "gone"}]
+    with pytest.raises(RuntimeError, match=r"b \(gone\)"):
+        bronze.all_succeeded(outcomes)

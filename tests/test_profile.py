@@ -128,7 +128,7 @@ def test_empty_column_rule(spark):
     df = spark.createDataFrame([("a", None, " ", None, "x"), ("a", None, "", " ", "y"), ("b", None, "", None, None)],
                                "g string, only_null string, only_blank string, null_and_blank string, data string")
     got = {(r.g, r.column_name, r.position) for r in columns_with_data(df, group=["g"]).collect()}
-    assert got == {("a", "null_and_blank", 1), ("a", "data", 2)}
+    assert got == {("a", "g", 1), ("a", "null_and_blank", 2), ("a", "data", 3), ("b", "g", 1)}
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

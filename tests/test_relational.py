@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from strata.operators.relational import latest_per_key, not_in, top_k, union_common
+from strata.operators.relational import latest_per_key, money_sum, not_in, top_k, union_common
+from strata.sources.lake import append_partitioned
 
 
 def test_latest_per_key_matches_brute_force(spark):
@@ -51,3 +52,18 @@ def test_union_common_drops_one_sided_columns(spark):
     out = union_common(a, b, False, False)
     assert out.columns == ["id", "old"]
     assert sorted(r["id"] for r in out.collect()) == [1, 2]
+
+
+def test_money_sum_counts_every_value_once(spark):
+    rows = [("a", 0.1), ("a", 0.2), ("a", -0.3), ("b", 1e30), ("b", 1.0), ("c", 1e-12), ("d", None), ("e", 2.5), ("e", None)]
+    sums = spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(money_sum("v").alias("v"))
+    assert {r.k: r.v for r in sums.collect()} == {"a": 0.0, "b": 1e30, "c": 1e-12, "d": None, "e": 2.5}
+
+
+def test_partitions_are_written_in_order(spark, tmp_path):
+    path = str(tmp_path / "sorted")
+    rows = spark.range(1000).selectExpr("id % 3 as day", "(id * 7919) % 1000 as n").repartition(4)
+    append_partitioned(rows, path, ["day"], [F.desc("n")])
+    for file in (tmp_path / "sorted").glob("day=*/*.parquet"):
+        values = [r.n for r in spark.read.parquet(str(file)).collect()]
+        assert values == sorted(values, reverse=True)
