@@ -141,10 +141,16 @@ class BronzeExtractJob:
         with ThreadPoolExecutor(max_workers=max(1, min(self.parallelism, len(extracts)))) as pool:
             return list(pool.map(lambda ex: self._guarded(ex, run_date), extracts))
 
+    def landed_columns(self, table: str) -> list[str]:
+        """Columns of this run's extract, then any others in the table's files, whichever process wrote them."""
+        landed = []
+        if list_folders(self.spark, self.table_path(table)):
+            landed = self.spark.read.option("mergeSchema", "true").parquet(self.table_path(table)).columns
+        return [c for c in dict.fromkeys([*self.columns.get(table, ()), *landed]) if c != RUN_COLUMN]
+
     def read(self, table: str) -> DataFrame:
         """All landed partitions of one bronze table, the run column as text."""
-        columns = self.columns.get(table)
-        schema = all_text_schema([*columns, RUN_COLUMN])
+        schema = all_text_schema([*self.landed_columns(table), RUN_COLUMN])
         return self.spark.read.schema(schema).option("basePath", self.table_path(table)).parquet(
             self.table_path(table))
 

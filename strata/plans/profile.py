@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from strata.operators import catalog
 from strata.operators.profiling import (class_votes, classify_distinct, column_flags, columns_with_data, completeness,
                                         infer_types, manifest_document, sample_per_column, text_cells, value_counts,
                                         vote_types, write_document)
@@ -29,6 +30,11 @@ from strata.session import run_folder
 RUN_COLUMN = "execution_date"
 
 
+def custom_record_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The custom record types of the ERP system, sorted by name."""
+    return catalog.custom_record_types(read_table(spark, source_dir, "erp_custom_record_type"))
+
+
 def erp_cells(spark: SparkSession, source_dir: str, tables: Sequence[str] = ERP_TABLES,
               with_row_id: bool = False) -> DataFrame:
     """Every cell of the ERP tables (run column left out) as ``(table_name, column_name, value)``."""

@@ -206,6 +206,25 @@ def mart_rows(spark: SparkSession, source_dir: str, versions: str = "latest",
 
 # ---------------------------------------------------------------- jobs
 
+# Run time for a feed that nothing will be added to: every batch is due.
+FEED_COMPLETE = dt.datetime(9999, 12, 31)
+
+
+def pending_batches(rows: DataFrame, time_column: str, state, now: dt.datetime | None) -> DataFrame:
+    """Rows of the batches after the last applied one whose run time ``now`` has reached.
+
+    A batch is due once its landing day is over, so rows that land later that day
+    are never missed.  Rows without a landing time go with the first run.
+    """
+    time = F.col(time_column)
+    due = time <= F.lit((now or dt.datetime.now()).isoformat(sep=" ")).cast("timestamp_ntz")
+    if state is None:
+        return rows.where(due | time.isNull())
+    if state.last_batch_ts is None:
+        return rows.where(due)
+    return rows.where(due & (time > F.lit(state.last_batch_ts.isoformat(sep=" ")).cast("timestamp_ntz")))
+
+
 class DimensionJob:
     """Keeps one type-2 dimension as snapshots under ``root``, with applied batches in a control table.
 
@@ -229,15 +248,11 @@ class DimensionJob:
         state = self.state()
         return read_or_empty(self.spark, state.snapshot_path if state else None, self.dim_ddl)
 
-    def run(self, feed: DataFrame, until: dt.datetime | None = None) -> bool:
-        """Apply the pending batches (up to ``until`` when given); False when there were none."""
+    def run(self, feed: DataFrame, now: dt.datetime | None = None) -> bool:
+        """Apply the pending batches due at ``now`` (default: the clock); False when there were none."""
         state = self.state()
-        staged = self.stage(feed)
         start = F.col("record_start_ts")
-        if state is not None and state.last_batch_ts is not None:
-            staged = staged.where(start > F.lit(state.last_batch_ts.isoformat(sep=" ")).cast("timestamp_ntz"))
-        if until is not None:
-            staged = staged.where(start <= F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz"))
+        staged = pending_batches(self.stage(feed), "record_start_ts", state, now)
         staging = os.path.join(self.root, "_staging", f"{self.name}-{os.urandom(6).hex()}")
         seen = Observation(f"{self.name}_staged_{os.urandom(4).hex()}")
         staged.observe(seen, F.count(F.lit(1)).alias("n"), F.max(start).alias("last")).write.parquet(staging)
@@ -261,11 +276,12 @@ class DimensionJob:
 
 
 class FactJob:
-    """Appends fact rows of pending batches to a partitioned fact folder, each batch exactly once.
+    """Appends the fact rows of pending batches, each batch exactly once.
 
-    The control row records the last appended ingestion date.  A rerun after a
-    stop between the append and the state row first drops what that append
-    left behind for the pending days, then appends them again.
+    Every load is written to a folder of its own (``load=<id>``), which a control
+    row then names; readers take the named loads only.  What a run leaves behind
+    that stops before its control row is never read, and the next run loads those
+    days again.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, build, ddl: str, partition: str,
@@ -276,27 +292,26 @@ class FactJob:
         self.control = ControlTable(spark, os.path.join(root, "_control", name), CONTROL_DDL)
 
     def table(self) -> DataFrame:
+        loads = [r.snapshot_path for r in self.control.rows().select("snapshot_path").distinct().collect()]
+        if not loads:
+            return self.spark.createDataFrame([], self.ddl)
+        return (self.spark.read.schema(f"{self.ddl}, load string").option("basePath", self.path)
+                .parquet(*loads).drop("load"))
+
+    def run(self, feed: DataFrame, now: dt.datetime | None = None) -> bool:
+        """Append the pending batches due at ``now`` (default: the clock); False when there were none."""
         state = self.control.latest(self.name)
-        rows = read_or_empty(self.spark, self.path if state else None, self.ddl)
-        if state is None:
-            return rows
-        last_day = F.lit(state.last_batch_ts.date().isoformat()).cast("date")
-        return rows.where(F.col("ingestion_date") <= last_day)
-
-    def run(self, feed: DataFrame) -> bool:
-        state = self.control.latest(self.name)
-        facts = self.build(feed)
-        if state is not None:
-            facts = facts.where(F.col("ingestion_date") > F.lit(state.last_batch_ts.date().isoformat()).cast("date"))
-        seen = Observation(f"{self.name}_{os.urandom(4).hex()}")
-        append_partitioned(facts.observe(seen, F.count(F.lit(1)).alias("n"), F.max("ingestion_date").alias("last")),
-                           self.path, [self.partition], self.sort_within)
-        metrics = seen.get
-        if not metrics.get("n"):
+        facts = pending_batches(self.build(feed), "ingestion_date", state, now)
+        load = os.path.join(self.path, f"load={os.urandom(8).hex()}")
+        append_partitioned(facts, load, [self.partition], self.sort_within)
+        written = self.spark.read.schema(self.ddl).parquet(load).agg(
+            F.count(F.lit(1)).alias("n"), F.max("ingestion_date").alias("last")).first()
+        if not written.n:
+            remove_own_folder(self.spark, load)
             return False
-        last = dt.datetime.combine(metrics["last"], dt.time())
-        self.control.append([{"table_name": self.name, "snapshot_path": self.path, "last_batch_ts": last,
-                              "batch_rows": int(metrics["n"]), "total_records": None,
+        last = dt.datetime.combine(written.last, dt.time()) if written.last else None
+        self.control.append([{"table_name": self.name, "snapshot_path": load, "last_batch_ts": last,
+                              "batch_rows": written.n, "total_records": None,
                               "updated_at": dt.datetime.now(dt.timezone.utc)}])
         return True
 
@@ -362,14 +377,14 @@ def prepare_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
 def scd2_customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension kept by the snapshot job over every batch of the feed."""
     job = customer_dimension_job(spark, run_folder(spark, "scd2_customer_dim"))
-    job.run(read_table(spark, source_dir, "cdc_customer"))
+    job.run(read_table(spark, source_dir, "cdc_customer"), FEED_COMPLETE)
     return job.current()
 
 
 def scd2_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension kept by the snapshot job over every batch of the feed."""
     job = product_dimension_job(spark, run_folder(spark, "scd2_product_dim"))
-    job.run(read_table(spark, source_dir, "cdc_product"))
+    job.run(read_table(spark, source_dir, "cdc_product"), FEED_COMPLETE)
     return job.current()
 
 
@@ -526,10 +541,8 @@ def warehouse_nightly_run(spark: SparkSession, source_dir: str) -> DataFrame:
     customers, products, orders, lines = _feeds(spark, source_dir)
     dim_c, dim_p = customer_dimension_job(spark, root), product_dimension_job(spark, root)
     fact_o, fact_l = order_fact_job(spark, root), order_line_fact_job(spark, root)
-    dim_c.run(customers)
-    dim_p.run(products)
-    fact_o.run(orders)
-    fact_l.run(lines)
+    for job, feed in ((dim_c, customers), (dim_p, products), (fact_o, orders), (fact_l, lines)):
+        job.run(feed, FEED_COMPLETE)
     c, p, o, ln = dim_c.current(), dim_p.current(), fact_o.table(), fact_l.table()
     mart_path = new_snapshot_path(root, "sales_mart")
     write_snapshot(build_sales_mart(o, ln, p, c, "latest"), mart_path)

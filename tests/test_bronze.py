@@ -37,6 +37,8 @@ def test_watermark_advances_and_boundary_day_is_reread(spark, tmp_path):
     assert again[0]["rows"] == 1
     landed = job.read("t").groupBy("execution_date").count().orderBy("execution_date").collect()
     assert [(r[0], r[1]) for r in landed] == [("2025-06-30", 2), ("2025-07-01", 1)]
+    later = bronze.BronzeExtractJob(spark, str(tmp_path / "bronze"))  # knows only the files
+    assert sorted(later.read("t").collect()) == sorted(job.read("t").collect())
 
 
 def test_empty_incremental_run_writes_schema_only_partition(spark, tmp_path):
