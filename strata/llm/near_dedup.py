@@ -7,9 +7,9 @@ chunk's keys: the chunk with each choice of ``ERRORS`` places left out.  With th
 values below all pairs with at most 11 of 20 differences meet; a pair at similarity
 0.8 stays apart once in 90,000 times.  Links are confirmed on full shingle sets.
 
-Within a bucket of equal keys, documents are measured against a few members first.
-Those linked so are one component; only pairs between different components, whose
-distances from those members allow a link, are then compared in full.
+Within a bucket of equal keys, documents are compared with a few members first.  Those
+linked so are one component; only pairs between different components follow.  Pairs
+are made only where longer signatures of one bit per minimum allow a link.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ CHUNKS, WIDTH, ERRORS = 4, 5, 2
 PLACES = CHUNKS * WIDTH
 TURNS = 2  # members of a bucket that all others are measured against
 BITS = 512
+BIT_PARTS = [f"bits_{k}" for k in range(BITS // 64)]
 _BIT_SEEDS = mix(np.arange(101, 101 + BITS, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -70,22 +71,25 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bits(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """A longer signature with one bit of each minimum."""
+    """A longer signature with one bit of each minimum, as 64-bit numbers."""
     for batch in slices(batches, "text"):
         sets = shingle_sets(Words(batch.column("text"), fold_case=True), shingle)
         values, begins = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
         bits = np.zeros((len(sets), BITS), bool)
         for k, seed in enumerate(_BIT_SEEDS):
             bits[:, k] = mix(np.minimum.reduceat(values * seed ^ (values >> np.uint64(29)), begins)) & np.uint64(1)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())], ["doc_id", "bits"])
+        parts = np.packbits(bits, axis=1).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(part) for part in parts.T)], ["doc_id", *BIT_PARTS])
 
 
-def _close(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Pairs whose longer signatures differ in ``most`` bits at most."""
-    for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("bits", "other_bits"))
-        yield batch.select(["doc_id", "other"]).filter(pa.array(np.bitwise_count(a ^ b).sum(1) <= most))
+def _may_link(percent: int) -> str:
+    """Whether the longer signatures of ``x`` and ``y`` are close enough for a link.
+
+    Bits of unequal minima differ half of the time; five standard deviations more are let through.
+    """
+    share = (1 - percent / 100) / 2
+    most = int(BITS * share + 5 * (BITS * share * (1 - share)) ** 0.5)
+    return " + ".join(f"bit_count(x.{part} ^ y.{part})" for part in BIT_PARTS) + f" <= {most}"
 
 
 def _sets_by_id(batch: pa.RecordBatch, ids: str, text: str, shingle: int) -> list[np.ndarray]:
@@ -96,16 +100,16 @@ def _sets_by_id(batch: pa.RecordBatch, ids: str, text: str, shingle: int) -> lis
     return [sets[k] for k in place]
 
 
-def _distances(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """The Jaccard distance of each pair's full shingle sets."""
+def _links(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose full shingle sets are similar enough."""
     for batch in batches:
-        away = []
+        linked = []
         for a, b in zip(_sets_by_id(batch, "doc_id", "text", shingle), _sets_by_id(batch, "other", "other_text", shingle)):
             both = np.concatenate([a, b])
             both.sort()
             shared = int((both[1:] == both[:-1]).sum())
-            away.append(1 - shared / (len(both) - shared))
-        yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "other"]).columns, pa.array(away, pa.float64())], ["doc_id", "other", "away"])
+            linked.append(100 * shared >= percent * (len(both) - shared))
+        yield batch.select(["doc_id", "other"]).filter(pa.array(linked, pa.bool_()))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -125,31 +129,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
     keys = classes.select(F.col("first_id").alias("doc_id"), "signature").mapInArrow(_keys, "key long, doc_id long")
-    repeated = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    repeated = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = saved(keys.join(repeated, "key"), "buckets")
-    texts = saved(docs.select(F.col("doc_id").cast("long"), "text").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-
-    limit = 1 - percent / 100 + 1e-12
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        others = texts.toDF("other", "other_text")
-        return saved(pairs.join(others, "other").join(texts, "doc_id").mapInArrow(
-            partial(_distances, shingle=shingle), "doc_id long, other long, away double"), "distances")
-
-    bits = texts.mapInArrow(partial(_bits, shingle=shingle), "doc_id long, bits binary").dropDuplicates(["doc_id"])
-    members = buckets.withColumn("group", F.col("doc_id"))
-    links = None
-    for turn in range(TURNS):
-        centre = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id"))["doc_id"].alias("other"))
-        led = members.join(centre, "key")
-        found = measured(led.where("doc_id <> other").select("doc_id", "other").distinct())
-        close = found.where(F.col("away") <= limit).select("doc_id", "other")
-        links = close if links is None else links.union(close)
-        led = led.join(found, ["doc_id", "other"], "left").withColumn(f"away_{turn}", F.coalesce("away", F.lit(0.0))).drop("other", "away", "group", "inside")
-        labels = components(links).toDF("doc_id", "group")
-        members = saved(_mixed(led.join(labels, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))), "members")
-    found = measured(_between_groups(members.join(bits, "doc_id"), limit))
-    links = links.union(found.where(F.col("away") <= limit).select("doc_id", "other"))
+    met = buckets.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    texts = saved(docs.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi"), "texts")
+    bits = texts.mapInArrow(partial(_bits, shingle=shingle), f"doc_id long, {', '.join(f'{part} long' for part in BIT_PARTS)}")
+    members = saved(buckets.drop("n").join(met, "doc_id").join(bits.dropDuplicates(["doc_id"]), "doc_id"), "members")
+    may_link = _may_link(percent)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.selectExpr("x.doc_id", "y.doc_id as other").distinct()
+        return saved(pairs.join(texts.toDF("other", "other_text"), "other").join(texts, "doc_id").mapInArrow(
+            partial(_links, shingle=shingle, percent=percent), "doc_id long, other long"), "links")
+
+    links, free = None, members
+    for _ in range(TURNS):
+        # The text that others were copied from meets most documents, so it links most of them.
+        centres = free.groupBy("key").agg(F.max(F.struct("met", "doc_id", *BIT_PARTS)).alias("centre")).select("key", "centre.*")
+        found = linked(members.alias("x").join(centres.alias("y"), F.expr(f"x.key = y.key and x.doc_id <> y.doc_id and {may_link}")))
+        links = found if links is None else links.union(found)
+        groups = components(links).toDF("doc_id", "group")
+        members = saved(_mixed(members.drop("group", "inside").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))), "members")
+        free = members.where("not inside")
+    # Only documents outside a bucket's largest group look for partners, so the pairs within that group are never made.
+    links = links.union(linked(free.alias("x").join(members.alias("y"), F.expr(
+        f"x.key = y.key and x.group <> y.group and (y.inside or x.doc_id < y.doc_id) and {may_link}"))))
     labels = components(links).toDF("first_id", "low")
     return (
         sketches.join(classes.drop("signature"), ["set_a", "set_b"], "left").join(labels, "first_id", "left")
@@ -166,24 +170,6 @@ def _mixed(members: DataFrame) -> DataFrame:
     return members.join(largest.drop("groups"), "key").withColumn("inside", F.expr("group = largest")).drop("largest")
 
 
-def _between_groups(members: DataFrame, limit: float) -> DataFrame:
-    """The pairs within a bucket that lie in different groups and may still be linked.
-
-    Only documents outside a bucket's largest group look for partners, so the pairs
-    within that group are never made.  Distances obey the triangle inequality: two
-    documents whose distances from a common centre differ by more than ``limit`` are
-    further apart than that themselves.  Of the rest, long one-bit signatures tell most.
-    """
-    # Bits of unequal minima differ half of the time; five standard deviations more are let through.
-    share = limit / 2
-    most = int(BITS * share + 5 * (BITS * share * (1 - share)) ** 0.5)
-    outside, others = members.where("not inside").alias("x"), members.alias("y")
-    near = [f"abs(x.away_{turn} - y.away_{turn}) <= {limit}" for turn in range(TURNS)]
-    pairs = outside.join(others, F.expr(" and ".join(["x.key = y.key", "x.group <> y.group", "(y.inside or x.doc_id < y.doc_id)", *near])))
-    return pairs.selectExpr("x.doc_id", "y.doc_id as other", "x.bits", "y.bits as other_bits").mapInArrow(
-        partial(_close, most=most), "doc_id long, other long").distinct()
-
-
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near duplicates among all documents, on shingles of four words."""
     return near_duplicates(table(spark, folder, "documents"), shingle=4)
