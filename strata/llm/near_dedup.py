@@ -9,7 +9,7 @@ values below all pairs with at most 11 of 20 differences meet; a pair at similar
 
 Within a bucket of equal keys, documents are compared with a few members first.  Those
 linked so are one component; only pairs between different components follow.  Pairs
-are made only where longer signatures of one bit per minimum allow a link.
+are made only where further signatures of one bit per minimum allow a link.
 """
 
 from __future__ import annotations
@@ -30,9 +30,11 @@ from strata.llm.words import Words, mix, shingle_sets, slices
 CHUNKS, WIDTH, ERRORS = 4, 5, 2
 PLACES = CHUNKS * WIDTH
 TURNS = 2  # members of a bucket that all others are measured against
-BITS = 512
-BIT_PARTS = [f"bits_{k}" for k in range(BITS // 64)]
-_BIT_SEEDS = mix(np.arange(101, 101 + BITS, dtype=np.uint64)) | np.uint64(1)
+# Signatures of one bit per minimum, in 64-bit columns: the short one for comparisons with a
+# few members, the long one for those among all that are left.
+LONG = [f"bits_{k}" for k in range(32)]
+SHORT = LONG[:8]
+_BIT_SEEDS = mix(np.arange(101, 101 + 64 * len(LONG), dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -70,26 +72,28 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.array(mix(key).view(np.int64)), batch.column("doc_id")], ["key", "doc_id"])
 
 
-def _bits(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """A longer signature with one bit of each minimum, as 64-bit numbers."""
+def _bits(batches: Iterator[pa.RecordBatch], shingle: int, columns: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = shingle_sets(Words(batch.column("text"), fold_case=True), shingle)
         values, begins = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
-        bits = np.zeros((len(sets), BITS), bool)
-        for k, seed in enumerate(_BIT_SEEDS):
-            bits[:, k] = mix(np.minimum.reduceat(values * seed ^ (values >> np.uint64(29)), begins)) & np.uint64(1)
+        bits = np.zeros((len(sets), 64 * len(columns)), bool)
+        shifted, turned = values >> np.uint64(29), np.empty_like(values)
+        for k in range(bits.shape[1]):
+            np.multiply(values, _BIT_SEEDS[k], out=turned)
+            turned ^= shifted
+            bits[:, k] = mix(np.minimum.reduceat(turned, begins)) & np.uint64(1)
         parts = np.packbits(bits, axis=1).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(part) for part in parts.T)], ["doc_id", *BIT_PARTS])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(part) for part in parts.T)], ["doc_id", *columns])
 
 
-def _may_link(percent: int) -> str:
-    """Whether the longer signatures of ``x`` and ``y`` are close enough for a link.
+def _may_link(percent: int, columns: list[str]) -> str:
+    """Whether the bits of ``x`` and ``y`` are close enough for a link.
 
     Bits of unequal minima differ half of the time; five standard deviations more are let through.
     """
-    share = (1 - percent / 100) / 2
-    most = int(BITS * share + 5 * (BITS * share * (1 - share)) ** 0.5)
-    return " + ".join(f"bit_count(x.{part} ^ y.{part})" for part in BIT_PARTS) + f" <= {most}"
+    share, bits = (1 - percent / 100) / 2, 64 * len(columns)
+    most = int(bits * share + 5 * (bits * share * (1 - share)) ** 0.5)
+    return " + ".join(f"bit_count(x.{part} ^ y.{part})" for part in columns) + f" <= {most}"
 
 
 def _sets_by_id(batch: pa.RecordBatch, ids: str, text: str, shingle: int) -> list[np.ndarray]:
@@ -133,9 +137,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     buckets = saved(keys.join(repeated, "key"), "buckets")
     met = buckets.groupBy("doc_id").agg(F.sum("n").alias("met"))
     texts = saved(docs.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi"), "texts")
-    bits = texts.mapInArrow(partial(_bits, shingle=shingle), f"doc_id long, {', '.join(f'{part} long' for part in BIT_PARTS)}")
-    members = saved(buckets.drop("n").join(met, "doc_id").join(bits.dropDuplicates(["doc_id"]), "doc_id"), "members")
-    may_link = _may_link(percent)
+
+    def bits(texts: DataFrame, columns: list[str]) -> DataFrame:
+        schema = ", ".join(f"{column} long" for column in ["doc_id", *columns])
+        return texts.mapInArrow(partial(_bits, shingle=shingle, columns=columns), schema).dropDuplicates(["doc_id"])
+
+    members = saved(buckets.drop("n").join(met, "doc_id").join(bits(texts, SHORT), "doc_id"), "members")
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = pairs.selectExpr("x.doc_id", "y.doc_id as other").distinct()
@@ -145,15 +152,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     links, free = None, members
     for _ in range(TURNS):
         # The text that others were copied from meets most documents, so it links most of them.
-        centres = free.groupBy("key").agg(F.max(F.struct("met", "doc_id", *BIT_PARTS)).alias("centre")).select("key", "centre.*")
-        found = linked(members.alias("x").join(centres.alias("y"), F.expr(f"x.key = y.key and x.doc_id <> y.doc_id and {may_link}")))
+        centres = free.groupBy("key").agg(F.max(F.struct("met", "doc_id", *SHORT)).alias("centre")).select("key", "centre.*")
+        found = linked(members.alias("x").join(centres.alias("y"), F.expr(f"x.key = y.key and x.doc_id <> y.doc_id and {_may_link(percent, SHORT)}")))
         links = found if links is None else links.union(found)
         groups = components(links).toDF("doc_id", "group")
         members = saved(_mixed(members.drop("group", "inside").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))), "members")
         free = members.where("not inside")
     # Only documents outside a bucket's largest group look for partners, so the pairs within that group are never made.
-    links = links.union(linked(free.alias("x").join(members.alias("y"), F.expr(
-        f"x.key = y.key and x.group <> y.group and (y.inside or x.doc_id < y.doc_id) and {may_link}"))))
+    # A pair that shares several buckets is made in one of them.
+    keys = members.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    left = saved(bits(texts.join(keys, "doc_id", "left_semi"), LONG).join(keys, "doc_id"), "left")
+    members = members.select("key", "doc_id", "group", "inside").join(left, "doc_id")
+    links = links.union(linked(members.where("not inside").alias("x").join(members.alias("y"), F.expr(
+        f"x.key = y.key and x.group <> y.group and (y.inside or x.doc_id < y.doc_id) and {_may_link(percent, LONG)}"
+        " and x.key = array_min(array_intersect(x.keys, y.keys))"))))
     labels = components(links).toDF("first_id", "low")
     return (
         sketches.join(classes.drop("signature"), ["set_a", "set_b"], "left").join(labels, "first_id", "left")
