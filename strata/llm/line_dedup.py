@@ -1,13 +1,13 @@
-"""Passages of several lines that repeat anywhere in the corpus.
+"""Passages of two or more lines that repeat anywhere in the corpus.
 
-A rolling hash over pairs of lines cuts each text where the hash is smaller than at the
-places next to it.  The cuts depend on the lines around them alone, so a passage is cut
-alike wherever it stands, and no chunk has fewer than two lines unless its text has.
+Every two neighbouring lines of a text are looked up among all others; a longer repeat is
+the union of such pairs.  So a passage is found whatever lines are around it, and wholly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,61 +15,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import saved, table
-from strata.llm.words import NEWLINE, Words, mix, slices, span_hashes
+from strata.llm.words import NEWLINE, Words, slices
 
-_PAIR = np.uint64(0x9E3779B97F4A7C15)
 
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each chunk's fingerprint, its first and last line (blank lines count), and its text."""
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each two neighbouring lines: their numbers (blank lines count) and a digest of all bytes from the first to the last."""
     for batch in slices(batches, "text"):
         lines = Words(batch.column("text"), NEWLINE)
-        n = len(lines.starts)
-        if not n:
-            continue
-        hashes, begins = lines.hashes(), lines.first[:-1][lines.counts > 0]
-        rolling = np.zeros(n + 1, np.uint64)
-        rolling[1:n] = mix(hashes[:-1] * _PAIR + hashes[1:])
-        rolling[begins] = 0
-        cuts = np.flatnonzero((rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:]) & (rolling[1:-1] > 0)) + 1
-        first = np.union1d(begins, cuts)
-        end = np.append(first[1:], n)
-        several = end - first > 1
-        first, end = first[several], end[several]
-        row = np.searchsorted(lines.first, first, side="right") - 1
+        text = np.repeat(np.arange(len(batch)), lines.counts)
+        at = np.flatnonzero(text[:-1] == text[1:])
         breaks = np.concatenate([[0], np.cumsum(lines.data == 10)])
-        number = breaks[lines.starts] - breaks[lines.text_ends[np.searchsorted(lines.first, np.arange(n), side="right") - 1]]
-        raw = lines.data.tobytes()
-        texts = [raw[a:b] for a, b in zip(lines.starts[first], lines.ends[end - 1])]
+        number = breaks[lines.starts] - breaks[lines.text_ends[text]]
+        raw, row = lines.data.tobytes(), pa.array(text[at])
+        digests = [blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(lines.starts[at].tolist(), lines.ends[at + 1].tolist())]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row)), batch.column("version").take(pa.array(row)), pa.array(number[first], pa.int64()),
-             pa.array(number[end - 1], pa.int64()), pa.array(span_hashes(hashes, first, end).view(np.int64)), pa.array(texts, pa.binary())],
-            ["doc_id", "version", "first", "last", "chunk", "bytes"])
+            [batch.column("doc_id").take(row), batch.column("version").take(row), pa.array(number[at], pa.int32()),
+             pa.array(number[at + 1], pa.int32()), pa.array(digests, pa.binary())],
+            ["doc_id", "version", "first", "last", "pair"])
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without repeats of multi-line passages.
 
-    Of equal chunks the one in the smallest doc_id stays, there the first one; a null
-    doc_id counts as smallest.  All other columns and all rows stay, also those whose
-    text becomes empty.  Null texts stay null.  Rows that are equal in doc_id and text are one
-    document and keep the same lines.
+    Two neighbouring lines are removed if the same bytes, blank lines between them
+    included, stand in a smaller doc_id or earlier in the same text; a null doc_id counts
+    as smallest.  Passages are judged on the input: removed lines still count as earlier
+    ones, and each removed line stays where it comes first.  A copy that shares a line with
+    the first one, as in three equal lines, is no repeat.
 
-    Chunks are first counted by fingerprint; only the bytes of those that occur twice are
-    then compared with the ones that stay.
+    All other columns and all rows stay, also those whose text becomes empty.  Null texts
+    stay null.  Rows that are equal in doc_id and text are one document and keep the same
+    lines.  Bytes are compared by cryptographic digests of 128 bits.
     """
     version = F.xxhash64("doc_id", "text")
-    chunks = docs.select(F.col("doc_id").cast("long"), version.alias("version"), "text").mapInArrow(
-        _chunks, "doc_id long, version long, first long, last long, chunk long, bytes binary")
-    place = F.struct("doc_id", "version", "first")
-    repeated = chunks.groupBy("chunk").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept <> other")
-    copies = saved(chunks.join(repeated.select("chunk", "kept"), "chunk"), "copies")
-    kept = copies.where(F.struct("doc_id", "version", "first").eqNullSafe(F.col("kept"))).select("chunk", F.col("bytes").alias("kept_bytes")).distinct()
-    surplus = copies.where(~F.struct("doc_id", "version", "first").eqNullSafe(F.col("kept"))).join(kept, "chunk").where("bytes = kept_bytes")
-    removed = saved(surplus.groupBy("version").agg(F.collect_set(F.struct("first", "last")).alias("removed")), "removed")
+    pairs = docs.select(F.col("doc_id").cast("long"), version.alias("version"), "text").mapInArrow(
+        _pairs, "doc_id long, version long, first int, last int, pair binary")
+    pairs = saved(pairs, "pairs")
+    place = F.struct("doc_id", "version", "first", "last")
+    repeated = pairs.groupBy("pair").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept <> other")
+    surplus = pairs.join(repeated.select("pair", "kept"), "pair").where(
+        "not (doc_id <=> kept.doc_id and version = kept.version and first in (kept.first, kept.last))")
+    removed = surplus.groupBy("version").agg(F.collect_set(F.struct("first", "last")).alias("pairs"))
+    removed = saved(removed.select("version", F.expr("flatten(transform(pairs, p -> sequence(p.first, p.last)))").alias("removed")), "removed")
     # The list of removals grows with the corpus, so it is never broadcast.
     rows = docs.select(F.struct("*").alias("row"), version.alias("version")).join(removed.hint("merge"), "version", "left")
-    left = F.expr("array_join(filter(split(row.text, '\\n'), (line, n) -> not exists(removed, r -> n between r.first and r.last)), '\\n')")
+    # The lines are an array's only element, so that each text is split once.
+    left = F.expr(
+        "transform(array(split(row.text, '\\n')), lines -> array_join(transform("
+        "array_sort(array_except(sequence(0, size(lines) - 1), removed)), n -> lines[n]), '\\n'))[0]")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(left)
     return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 

@@ -78,6 +78,21 @@ def test_repeated_passages_stay_once(spark):
     assert found[2].text.startswith("own start") and found[2].text.endswith("bye") and len(found[2].text) < 0.4 * len(rows[0][1])
 
 
+def test_short_passages_between_other_lines(spark):
+    rows, expected = [], {}
+    for size in range(2, 9):
+        for copy in range(20):
+            i, passage = 100 * copy + size, [f"line {n} of {size}, {copy % 5}" for n in range(size)]
+            around = [f"before {i}", f"after {i}"]
+            rows.append((i, "\n".join([around[0], *passage, around[1]])))
+            expected[i] = rows[-1][1] if copy < 5 else "\n".join(around)
+    # Lines that repeat alone stay, as do copies that share a line with the first one.
+    others = {5000: "before 2\nafter 3", 5001: "a\na\na", 5002: "b\nc\nb\nc\nb\nd"}
+    expected.update(others | {5002: "b\nc\nd"})
+    found = drop_repeated_passages(spark.createDataFrame([*rows, *others.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == expected
+
+
 @pytest.mark.parametrize("dimensions", [3, 40])
 def test_similar_vectors_match_all_pairs(spark, dimensions):
     random_numbers = np.random.default_rng(5)
