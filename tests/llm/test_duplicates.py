@@ -93,6 +93,13 @@ def test_short_passages_between_other_lines(spark):
     assert {r.doc_id: r.text for r in found} == expected
 
 
+def test_blank_lines_in_the_first_copy_save_no_other(spark):
+    lines = [f"line {n} of a passage" for n in range(30)]
+    rows = [(1, "\n\n".join(lines)), *((n, "\n".join(lines)) for n in (2, 3, 4)), (5, "\n\n".join(lines))]
+    found = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: rows[1][1], 3: "", 4: "", 5: ""}
+
+
 @pytest.mark.parametrize("dimensions", [3, 40])
 def test_similar_vectors_match_all_pairs(spark, dimensions):
     random_numbers = np.random.default_rng(5)
