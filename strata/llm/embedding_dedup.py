@@ -94,12 +94,14 @@ def _place(batches: Iterator[pa.RecordBatch], centres: np.ndarray, radii: np.nda
 
 
 def _spread(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give linked positions the smallest label of their component."""
+    """Give linked positions the smallest label of their component; each label is its own before and after."""
     while len(a):
         low = np.minimum(labels[a], labels[b])
         np.minimum.at(labels, labels[a], low)
         np.minimum.at(labels, labels[b], low)
-        labels[:] = labels[labels]
+        # A link is settled only once both ends have the same root: other labels may still change.
+        while (labels[labels] != labels).any():
+            labels[:] = labels[labels]
         open_links = labels[a] != labels[b]
         a, b = a[open_links], b[open_links]
 

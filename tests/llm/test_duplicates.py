@@ -117,6 +117,14 @@ def test_similar_vectors_match_all_pairs(spark, dimensions):
         [*((n, int(linked[n].sum()), groups.root(n)) for n in range(len(vectors))), *((i, 0, i) for i, _ in odd)])
 
 
+def test_chained_vectors_are_one_component(spark):
+    # Steps of 25 degrees: only neighbours have a cosine above 0.9.
+    chain = [1, 8, 2, 7, 3, 5, 6, 4, 9, 0]
+    rows = [(i, [float(np.cos(np.radians(25 * n))), float(np.sin(np.radians(25 * n)))]) for n, i in enumerate(chain)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {i: (1 if i in (0, 1) else 2, 0, i == 0) for i in chain}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id + 1 as a", "id as b").repartition(7)
     assert {(r.node, r.low) for r in components(links).collect()} == {(n, 0) for n in range(1, 201)}
