@@ -37,16 +37,19 @@ def unescape(text: Column) -> Column:
 
 
 def _placed(turns: DataFrame) -> DataFrame:
-    """Turns with their first token's place in the conversation (``at``) and the place after the last (``until``)."""
+    """Turns with their first token's place in the conversation (``at``), the place after the last (``until``) and the tokens of its system turn."""
     turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = turns.withColumn("tokens", F.regexp_count("text", F.lit(TOKENS)) + TURN_TOKENS).withColumn("block", F.expr(f"turn div {BLOCK}"))
-    blocks = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("block_tokens"))
+    opening = F.min(F.struct("turn", "role", F.when(F.col("role") == "system", F.col("text")).alias("text"), "tokens"))
+    blocks = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("block_tokens"), opening.alias("opening"))
     before = F.sum("block_tokens").over(Window.partitionBy("conv_id").orderBy("block")) - F.col("block_tokens")
-    blocks = blocks.select(F.col("conv_id").alias("c"), F.col("block").alias("b"), before.alias("before"))
+    opening = F.first("opening").over(Window.partitionBy("conv_id").orderBy("block"))
+    system = F.when(opening["role"] == "system", opening["tokens"]).otherwise(0)
+    blocks = blocks.select(F.col("conv_id").alias("c"), F.col("block").alias("b"), before.alias("before"), system.alias("system"))
     within = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     turns = turns.withColumn("until", F.sum("tokens").over(within))
     placed = turns.join(blocks, turns["conv_id"].eqNullSafe(blocks["c"]) & turns["block"].eqNullSafe(blocks["b"]))
-    return placed.select("conv_id", "role", "text", (F.col("before") + F.col("until") - F.col("tokens")).alias("at"), (F.col("before") + F.col("until")).alias("until"))
+    return placed.select("conv_id", "role", "text", (F.col("before") + F.col("until") - F.col("tokens")).alias("at"), (F.col("before") + F.col("until")).alias("until"), "system")
 
 
 def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -55,25 +58,28 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
     Returns conv_id, window (rising within the conversation), formatted (the text),
     repeated (how many leading turns are repeated context) and loss (start and length, in
     code points of ``formatted``, of each target).  Every turn is new in exactly one
-    window, in the order of turn, role and text; a turn too long for the budget has a
-    window of its own and stays whole.  Null roles and texts count as empty, rows with a
+    window, in the order of turn, role and text.  No window exceeds the budget, except that
+    a turn longer than it has a window of its own and stays whole.  The system turn is
+    repeated where it fits beside the new turns, and history gets what both leave free.  Null roles and texts count as empty, rows with a
     null conv_id are one conversation, and a repeated row is a turn of its own.
     """
-    room = budget - history
-    placed = _placed(turns)
+    # New turns leave room for the system turn and history; a very long system turn leaves them a quarter of the budget.
+    placed = _placed(turns).withColumn("room", F.expr(f"greatest({budget - history} - system, {budget // 4})"))
     # A turn that reaches over the end of a span stands alone, so that no span holds more than ``room``.
-    first, last = F.expr(f"at div {room}"), F.expr(f"(until - 1) div {room}")
+    first, last = F.expr("at div room"), F.expr("(until - 1) div room")
     placed = placed.withColumn("window", 2 * first + F.when(first == last, 0).otherwise(1))
     new = placed.select("conv_id", "window", F.lit(2).alias("part"), "at", "role", "text")
-    spans = placed.groupBy("conv_id", "window").agg(F.min("at").alias("begin")).where("begin > 0")
-    spans = spans.select(F.col("conv_id").alias("c"), F.col("window").alias("w"), "begin")
+    spans = placed.groupBy("conv_id", "window").agg(
+        F.min("at").alias("begin"), (budget - F.max("until") + F.min("at")).alias("free"), F.max("system").alias("s"), F.max("room").alias("r")).where("begin > 0")
+    spans = spans.select(F.col("conv_id").alias("c"), F.col("window").alias("w"), "begin", "r", F.expr("s <= free").alias("fits"),
+                         F.expr(f"greatest(0, least({history}, free - if(s <= free, s, 0)))").alias("back"))
     system = placed.where("at = 0 and role = 'system'")
-    again = system.join(spans, system["conv_id"].eqNullSafe(spans["c"])).select("conv_id", F.col("w").alias("window"), F.lit(0).alias("part"), "at", "role", "text")
-    # History ends where the span begins and reaches back less than a span: it lies in the same stretch of tokens or the one before.
-    near = spans.withColumn("stretch", F.explode(F.expr(f"array(begin div {room}, begin div {room} - 1)")))
+    again = system.join(spans.where("fits"), system["conv_id"].eqNullSafe(spans["c"])).select("conv_id", F.col("w").alias("window"), F.lit(0).alias("part"), "at", "role", "text")
+    # History ends where the span begins: it lies in the same stretch of tokens or those just before.
+    near = spans.where("back > 0").withColumn("stretch", F.explode(F.expr("sequence(greatest(begin - back, 0) div r, begin div r)")))
     earlier = placed.where(~((F.col("at") == 0) & (F.col("role") == "system"))).withColumn("stretch", first)
     recent = earlier.join(near, earlier["conv_id"].eqNullSafe(near["c"]) & (earlier["stretch"] == near["stretch"])).where(
-        f"until <= begin and at >= begin - {history}").select("conv_id", F.col("w").alias("window"), F.lit(1).alias("part"), "at", "role", "text")
+        "until <= begin and at >= begin - back").select("conv_id", F.col("w").alias("window"), F.lit(1).alias("part"), "at", "role", "text")
     windows = new.union(again).union(recent).groupBy("conv_id", "window").agg(
         F.sort_array(F.collect_list(F.struct("part", "at", "role", "text"))).alias("turns"))
 

@@ -39,6 +39,19 @@ def test_chat_windows_read_back(spark, budget, history):
         assert [x for r in read if r.conv_id == c for x in r.targets] == [r[3] or "" for r in own if r[2] == "assistant"]
 
 
+def test_chat_windows_keep_to_the_budget(spark):
+    # Made up: by conversation, the words of its system turn and of the others in turn; a turn has 4 tokens more.
+    sizes = {1: (20, [10]), 2: (6, [50, 3]), 3: (50, [9, 30]), 4: (90, [5]), 5: (0, [90, 12, 40])}
+    rows = [(c, 0, "system", "s " * first) for c, (first, _) in sizes.items()]
+    rows += [(c, t, ["user", "assistant"][t % 2], "w " * others[t % len(others)]) for c, (_, others) in sizes.items() for t in range(1, 40)]
+    windows = chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 60, 20).collect()
+    for r in windows:
+        tokens = [len(turn.split("\n")[1].replace("<|end|>", "").split()) + 4 for turn in r.formatted.split("<|turn|>")[1:]]
+        assert sum(tokens) <= 60 or len(tokens) == 1
+    # The first turn after the system turn has no history, all later ones have some.
+    assert sorted(r.repeated for r in windows if r.conv_id == 1) == [0, 1, *[2] * 38]
+
+
 def test_mix_meets_targets(spark):
     random.seed(1)
     rows = [(n, "w " * int(random.paretovariate(1)), random.choice(["a", "b", "c", None])) for n in range(400)] + [(900, None, "a"), (901, "", "empty")]
