@@ -33,8 +33,11 @@ def unrepeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """The first document of each group of near duplicates, and one row of those equal in doc_id and text."""
+    left = without(docs, near_duplicates(docs).where("not kept"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = left.groupBy("doc_id", "text").agg(F.min(F.struct(*others)).alias("others"))
+    return rows.select(*(F.col("others")[c].alias(c) if c in others else c for c in docs.columns))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
