@@ -1,14 +1,13 @@
-"""Word sequences that occur in an earlier document, by prefix-partitioned suffix trees.
+"""Word sequences that occur in an earlier document, by fingerprints of fixed runs.
 
-Every word starts a suffix of its text.  Suffixes are dealt into groups by their first
-words: few for rare beginnings, more for common ones, until a group fits in memory.  A
-group is one subtree, built down to the depth of ``RUN`` words: suffixes below the same
-node there begin with the same ``RUN`` words, and the node's smallest doc_id keeps them.
+Each ``RUN`` words in a row have one fingerprint.  Runs are dealt into groups by their
+first words: few for rare beginnings, more for common ones, until a group fits in memory.
+There equal fingerprints are sorted together, and the smallest doc_id keeps the run.
 Longer repeats are the unions of such runs at neighbouring places.
 
-Nodes at that depth are told apart by 56-bit fingerprints of their path, within a group
-that fixes the first words.  A task sends each node once, with its smallest doc_id, however
-often the task has seen it, so a passage in a third of all documents stays small.
+Fingerprints have 56 bits, within a group that fixes the first words.  A task sends each
+run once, with its smallest doc_id, however often the task has seen it, so a passage in a
+third of all documents stays small.
 """
 
 from __future__ import annotations
