@@ -13,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -79,17 +80,20 @@ class Grammar:
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts each possible lexicon entry occurs."""
-    seen = (Counter(), Counter())
+    """In how many toxic and other texts each possible lexicon entry occurs, and in how many toxic ones where the grammar finds nothing yet."""
+    seen, silent, grammar = (Counter(), Counter()), Counter(), Grammar([])
     for batch in batches:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            seen[label].update({f for w in set(_TOKENS.findall((text or "").lower())) if len(w) > 2 for f in _forms(w)})
+            forms = {f for w in set(_TOKENS.findall((text or "").lower())) if len(w) > 2 for f in _forms(w)}
+            seen[label].update(forms)
+            if label and not grammar.kinds(text):
+                silent.update(forms)
     entries = list(seen[1])
     yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), pa.array([seen[1][e] for e in entries], pa.int64()),
-                                      pa.array([0] * len(entries), pa.int64())], ["entry", "toxic", "other"])
+                                      pa.array([0] * len(entries), pa.int64()), pa.array([silent[e] for e in entries], pa.int64())], ["entry", "toxic", "other", "silent"])
     entries = list(seen[0])
     yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), pa.array([0] * len(entries), pa.int64()),
-                                      pa.array([seen[0][e] for e in entries], pa.int64())], ["entry", "toxic", "other"])
+                                      pa.array([seen[0][e] for e in entries], pa.int64()), pa.array([0] * len(entries), pa.int64())], ["entry", "toxic", "other", "silent"])
 
 
 def _unexplained(batches: Iterator[pa.RecordBatch], candidates: set[str]) -> Iterator[pa.RecordBatch]:
@@ -107,23 +111,29 @@ def learn_insults(labelled: DataFrame) -> list[str]:
     Entries are taken one by one, each for the texts that those before leave
     unexplained, so words that merely share a text with an insult are not taken.
     """
-    counts = labelled.mapInArrow(_entries, "entry string, toxic long, other long").groupBy("entry").agg(
-        F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic >= 2 and toxic >= 20 * other")
-    strength = {r.entry: r.toxic - 20 * r.other for r in counts.orderBy(F.desc("toxic"), "entry").limit(20_000).collect()}
+    counts = labelled.mapInArrow(_entries, "entry string, toxic long, other long, silent long").groupBy("entry").agg(
+        F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.sum("silent").alias("silent")).where("silent >= 2 and toxic >= 20 * other")
+    strength = {r.entry: r.toxic - 20 * r.other for r in counts.collect()}
     rows = labelled.where("label = 1").mapInArrow(partial(_unexplained, candidates=set(strength)), "entries array<string>").collect()
     texts = defaultdict(set)
     for n, row in enumerate(rows):
         for entry in row.entries:
             texts[entry].add(n)
-    learned = []
-    while texts:
-        # Among equals the entry seen more often overall, then the longer one.
-        best = max(texts, key=lambda e: (len(texts[e]), strength[e], len(e), e))
-        gone = texts.pop(best)
-        if len(gone) < 2:
-            break
-        learned.append(best)
-        texts = {e: left for e, own in texts.items() if (left := own - gone)}
+    # Among equals the entry seen more often overall, then the longer one.
+    ranked = sorted(texts, key=lambda e: (strength[e], len(e), e), reverse=True)
+    queue = [(-len(texts[entry]), rank) for rank, entry in enumerate(ranked)]
+    heapify(queue)
+    learned, explained = [], set()
+    while queue:
+        count, rank = heappop(queue)
+        left = texts[ranked[rank]] - explained
+        if len(left) < 2:
+            continue
+        if len(left) == -count:
+            learned.append(ranked[rank])
+            explained |= left
+        else:  # Others may explain more by now.
+            heappush(queue, (-len(left), rank))
     return learned
 
 

@@ -12,7 +12,7 @@ from strata.llm.decontamination import find_contamination
 from strata.llm.mixing import mix_sources
 from strata.llm.quality import document_quality, quality_scores
 from strata.llm.tables import table
-from strata.llm.toxicity import Grammar, document_toxicity, toxicity_scores
+from strata.llm.toxicity import Grammar, document_toxicity, learn_insults, toxicity_scores
 from strata.llm.url_rules import judge_urls, rule_table
 
 
@@ -88,6 +88,13 @@ def test_held_out_accuracy(spark, mid_dir, judge, label, least):
     assert held.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_rare_insults_among_many_words(spark):
+    # Made up: long texts with a known insult, and two with an unknown one.
+    long = "you idiot " + " ".join(f"{n:05d}word" for n in range(25_000))
+    labelled = spark.createDataFrame([(1, long)] * 3 + [(1, "such a zorg"), (1, "a zorg again"), (0, "such a day again")], "label long, text string")
+    assert learn_insults(labelled) == ["zorg"]
+
+
 def test_scores_without_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (None, 1), (77, 0)], "doc_id long, label int")
