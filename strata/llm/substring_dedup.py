@@ -188,8 +188,15 @@ def drop_repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:
         return pa.Table.from_batches(_cut(texts, removed, run), CUT)
 
     removed = dealt.groupBy("key").applyInArrow(repeats, PACKED_COLUMNS)
-    part = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(parts)).alias("key")
-    return docs.groupBy(part).cogroup(removed.groupBy("key")).applyInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _cut(pa.Table.from_batches([batch]), PACKED.empty_table(), run)
+
+    columns = "doc_id long, n_words long, n_removed long, text string"
+    part = F.pmod("doc_id", F.lit(parts)).alias("key")
+    left = docs.where("doc_id is not null").groupBy(part).cogroup(removed.groupBy("key")).applyInArrow(cut, columns)
+    # Rows without an id are never cut, so they stay in the tasks that read them.
+    return left.union(docs.where("doc_id is null").mapInArrow(whole, columns))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

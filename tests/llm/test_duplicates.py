@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm.components import Groups, components
 from strata.llm.embedding_dedup import similar_vectors
@@ -62,6 +63,13 @@ def test_repeated_runs_match_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found} == expected
 
 
+def test_rows_without_an_id_do_not_meet_in_one_task(spark):
+    docs = spark.range(400).selectExpr("if(id < 4, id, null) as doc_id", "repeat('some  words ', 20) as text").repartition(4)
+    left = drop_repeated_runs(docs).where("doc_id is null").withColumn("task", F.spark_partition_id()).collect()
+    assert len(left) == 396 and {(r.n_words, r.n_removed, r.text) for r in left} == {(40, 0, " ".join(["some words"] * 20))}
+    assert len({r.task for r in left}) == 4
+
+
 def test_prefix_groups_split_only_what_is_large():
     counts = np.zeros(16**2, np.int64)
     counts[:16], counts[40] = 10, 5
