@@ -34,11 +34,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]
+_FOLDED_BYTES = np.arange(256, dtype=np.uint8)
+_FOLDED_BYTES[ord("A"):ord("Z") + 1] += 32
 
 
 def _power(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
@@ -75,6 +77,8 @@ class Words:
         self.starts = np.flatnonzero(inside & ~before)
         self.ends = np.flatnonzero(inside & ~after) + 1
         self.first = np.searchsorted(self.starts, self.text_ends)
+        self._inside = inside
+        self._fold_case = fold_case
         self._codes = _FOLDED_CODES if fold_case else _BYTE_CODES
 
     @property
@@ -85,6 +89,18 @@ class Words:
         """A fingerprint of each word."""
         return span_hashes(self._codes[self.data], self.starts, self.ends)
 
+    def strings(self) -> pa.Array:
+        """The words themselves."""
+        letters = self.data[self._inside]
+        return text_array(_FOLDED_BYTES[letters] if self._fold_case else letters, self.ends - self.starts)
+
+
+def text_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Strings of the given byte lengths that follow each other in ``data``."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(data))
+
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Fingerprints of every ``size`` consecutive words; run ``i`` begins at word ``i``."""
