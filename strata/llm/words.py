@@ -61,7 +61,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, separators: bytes = SPACE, fold_case: bool = False):
-        texts = texts.fill_null("").cast(pa.large_string())
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
         ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
         self.data = np.frombuffer(raw, np.uint8)[ends[0]:ends[-1]] if raw and ends[-1] > ends[0] else np.zeros(0, np.uint8)
@@ -89,10 +89,14 @@ class Words:
         """A fingerprint of each word."""
         return span_hashes(self._codes[self.data], self.starts, self.ends)
 
+    def letters(self) -> np.ndarray:
+        """The bytes of all words, without anything between them."""
+        letters = self.data[self._inside]
+        return _FOLDED_BYTES[letters] if self._fold_case else letters
+
     def strings(self) -> pa.Array:
         """The words themselves."""
-        letters = self.data[self._inside]
-        return text_array(_FOLDED_BYTES[letters] if self._fold_case else letters, self.ends - self.starts)
+        return text_array(self.letters(), self.ends - self.starts)
 
 
 def text_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -102,6 +106,12 @@ def text_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def cut(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``data`` that begin at ``starts``, one after another."""
+    ends = np.cumsum(lengths)
+    return data[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())]
+
+
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Fingerprints of every ``size`` consecutive words; run ``i`` begins at word ``i``."""
     n = len(words) - size + 1
