@@ -35,7 +35,7 @@ from strata.llm.words import Words, cut, mix, run_hashes, slices, text_array
 MOST_WORDS = 5
 SLOTS = 1 << 23
 BLOCK = 1 << 14  # slots that are added up together
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 SEPARATORS = bytes([0x20, *range(0x09, 0x0E), *b".,;:!?"])
 BREAKS = bytes([*range(0x0A, 0x0E), *b".,;:!?"])  # no phrase goes on behind these
 _SLOTS_SCHEMA = pa.schema({"block": pa.int32(), "lang": pa.string(), "n": pa.int64(), "counts": pa.binary()})
