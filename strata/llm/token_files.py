@@ -24,13 +24,13 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from strata.llm.tables import table
-from strata.llm.words import Words, slices
+from strata.llm.words import Words, cut, slices, text_array
 from strata.session import run_folder
 
 ROW_GROUP_BYTES = 64 << 20
 PAGE_ROWS = 2_000
-SLICE_BYTES = 8 << 20
 REMEMBERED_WORDS = 1 << 20
+REMEMBERED_IDS = 1 << 23
 
 _DELTA_COLUMNS = ("doc_id", "part", "place", "n_tokens")
 _FORMAT = {
@@ -43,9 +43,10 @@ _FORMAT = {
 
 
 class WordEncoder:
-    """Token ids of texts, for a vocabulary that drops white space: each word is encoded once.
+    """Token ids of texts, for a vocabulary that drops white space.
 
-    Up to ``REMEMBERED_WORDS`` words are kept from one batch of texts to the next.
+    Words seen before are looked up by their fingerprint in ``REMEMBERED_WORDS`` places;
+    only others are encoded, each once for all its occurrences in the texts at hand.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -53,30 +54,32 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.begins, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
-
-    def learn(self, words: list[str]) -> None:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
-        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(counts)])
-        self.ids = np.concatenate([self.ids, np.array(encoding.ids, np.int32)])
+        self.known = np.arange(1, REMEMBERED_WORDS + 1, dtype=np.uint64)  # matches no fingerprint that belongs there
+        self.begins, self.counts = np.zeros(REMEMBERED_WORDS, np.int64), np.zeros(REMEMBERED_WORDS, np.int64)
+        self.ids = np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the number that each text has."""
-        words = Words(texts)
-        found = words.strings().dictionary_encode()
-        distinct = found.dictionary.to_pylist()
-        if len(self.rows) > REMEMBERED_WORDS:
+        if len(self.ids) > REMEMBERED_IDS:
             self.forget()
-        if new := [word for word in distinct if word not in self.rows]:
-            self.learn(new)
-        rows = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))[found.indices.to_numpy()]
-        counts = self.begins[rows + 1] - self.begins[rows]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        places = np.repeat(self.begins[rows] - ends[:-1], counts) + np.arange(ends[-1])
-        return self.ids[places], np.diff(ends[words.first])
+        words = Words(texts)
+        hashes = words.hashes()
+        places = (hashes % np.uint64(REMEMBERED_WORDS)).astype(np.int64)
+        begins, counts = self.begins[places], self.counts[places]
+        new = np.flatnonzero(self.known[places] != hashes)
+        if len(new):
+            _, first, word = np.unique(hashes[new], return_index=True, return_inverse=True)
+            first = new[first]
+            lengths = (words.ends - words.starts)[first]
+            encoding = self.tokenizer.encode(
+                text_array(cut(words.data, words.starts[first], lengths), lengths).to_pylist(), is_pretokenized=True, add_special_tokens=False)
+            own = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(first))
+            at = len(self.ids) + np.cumsum(own) - own
+            self.ids = np.concatenate([self.ids, np.array(encoding.ids, np.int32)])
+            begins[new], counts[new] = at[word], own[word]
+            places = places[first]
+            self.known[places], self.begins[places], self.counts[places] = hashes[first], at, own
+        return cut(self.ids, begins, counts), np.diff(np.concatenate([[0], np.cumsum(counts)])[words.first])
 
 
 class TextEncoder:
@@ -100,7 +103,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, by_word: b
     if key not in _encoders:
         _encoders[key] = kind(Tokenizer.from_buffer(vocabulary.value))
     part, place = TaskContext.get().partitionId(), 0
-    for batch in slices(batches, "text", SLICE_BYTES):
+    for batch in slices(batches, "text"):
         ids, counts = _encoders[key](batch.column("text"))
         ids = np.insert(ids, np.cumsum(counts), end_id)
         ends = place + np.cumsum(counts + 1)
