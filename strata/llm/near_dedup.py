@@ -53,9 +53,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Reco
             digests[full, 0] = np.add.reduceat(values, begins)
             digests[full, 1] = np.add.reduceat(mix(values), begins)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(digests[:, k].view(np.int64)) for k in (0, 1)),
+            [batch.column("doc_id"), batch.column("print"), pa.array(sizes, pa.int64()), *(pa.array(digests[:, k].view(np.int64)) for k in (0, 1)),
              pa.array([s.tobytes() for s in signatures], pa.binary())],
-            ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
+            ["doc_id", "print", "n_shingles", "set_a", "set_b", "signature"])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,19 +124,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     smallest doc_id reachable over links, itself included) and kept (whether that is
     its own).  Words are split at ASCII white space with A-Z lower-cased; a text with
     fewer than ``shingle`` words is one shingle.  Null or wordless texts have no
-    shingles and no links.  Repeated rows give repeated results; a null doc_id is
-    returned, linked with nothing.
+    shingles and no links.  Of rows that share a doc_id, the one with the largest set
+    speaks for all of them.  A null doc_id is returned, linked with nothing.
     """
-    sketches = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_sketch, shingle=shingle), "doc_id long, n_shingles long, set_a long, set_b long, signature binary"), "sketches")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("print"), "text")
+    sketches = saved(rows.mapInArrow(
+        partial(_sketch, shingle=shingle), "doc_id long, print long, n_shingles long, set_a long, set_b long, signature binary"), "sketches")
+    sets = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.struct("n_shingles", "set_a", "set_b", "print", "signature")).alias("largest")).select("doc_id", "largest.*")
     # Equal sets are one class, which its smallest doc_id stands for.
-    classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
+    classes = saved(sets.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "print", "signature")).alias("first")).select(
+        "set_a", "set_b", F.col("first.doc_id").alias("first_id"), "first.print", "first.signature"), "classes")
     keys = classes.select(F.col("first_id").alias("doc_id"), "signature").mapInArrow(_keys, "key long, doc_id long")
     repeated = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = saved(keys.join(repeated, "key"), "buckets")
     met = buckets.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    texts = saved(docs.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi"), "texts")
+    wanted = classes.select(F.col("first_id").alias("doc_id"), "print").join(met, "doc_id", "left_semi")
+    texts = saved(rows.join(wanted, ["doc_id", "print"]).groupBy("doc_id", "print").agg(F.first("text").alias("text")).drop("print"), "texts")
 
     def bits(texts: DataFrame, columns: list[str]) -> DataFrame:
         schema = ", ".join(f"{column} long" for column in ["doc_id", *columns])
@@ -167,12 +171,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         f"x.key = y.key and x.group <> y.group and (y.inside or x.doc_id < y.doc_id) and {_may_link(percent, LONG)}"
         " and x.key = array_min(array_intersect(x.keys, y.keys))"))))
     labels = components(links).toDF("first_id", "low")
-    return (
-        sketches.join(classes.drop("signature"), ["set_a", "set_b"], "left").join(labels, "first_id", "left")
-        .select("doc_id", "n_shingles",
-                F.when(F.col("n_shingles") > 0, F.coalesce("low", "first_id")).otherwise(F.col("doc_id")).alias("component_id"))
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        .withColumn("kept", F.expr("doc_id <=> component_id")))
+    groups = (sets.select("doc_id", "set_a", "set_b").join(classes.select("set_a", "set_b", "first_id"), ["set_a", "set_b"])
+              .join(labels, "first_id", "left").select("doc_id", F.coalesce("low", "first_id").alias("group")))
+    return (sketches.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
+            .withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
 def _mixed(members: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from strata.llm import words
 from strata.llm.components import Groups, components
 from strata.llm.embedding_dedup import similar_vectors
 from strata.llm.line_dedup import drop_repeated_passages
@@ -143,3 +145,16 @@ def test_empty_tables(spark):
     for operator in (near_duplicates, drop_repeated_runs, drop_repeated_passages):
         assert operator(docs).count() == 0
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_repeated_ids_keep_their_links(spark):
+    text = " ".join(f"w{n}" for n in range(40))
+    rows = [(1, None, "x"), (1, text, "x"), (1, "short", "x"), (2, text + " more", "x"), (2, None, "x"), (3, None, "x")]
+    for order in (rows, rows[::-1]):
+        found = near_duplicates(spark.createDataFrame(order, DOCS).coalesce(1)).collect()
+        assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1), (3, 3)} and len(found) == len(rows)
+
+
+def test_words_of_empty_texts_in_a_new_worker(monkeypatch):
+    monkeypatch.setattr(words, "_powers", {})
+    assert [len(s) for s in words.shingle_sets(words.Words(pa.array([None, ""], pa.string())), 5)] == [0, 0]
