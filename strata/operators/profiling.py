@@ -32,9 +32,8 @@ CLASS_NAMES = (*VOTE_ORDER, "string")
 def text_cells(df: DataFrame, table: str, exclude: Sequence[str] = (RUN_COLUMN,)) -> DataFrame:
     """Every cell of ``df`` as ``(table_name, column_name, value)``, the value in its text form."""
     columns = [c for c in df.columns if c not in exclude]
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-    return text.unpivot([], columns, "column_name", "value").select(
-        F.lit(table).alias("table_name"), "column_name", "value")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns])
+    return df.select(F.inline(cells)).select(F.lit(table).alias("table_name"), "column_name", "value")
 
 
 def value_counts(cells: DataFrame) -> DataFrame:
@@ -137,6 +136,15 @@ def infer_types(counts: DataFrame, threshold: float = VOTE_THRESHOLD) -> DataFra
     return _decide(column_votes(counts), threshold).drop("voters")
 
 
+def infer_cell_types(cells: DataFrame, threshold: float = VOTE_THRESHOLD) -> DataFrame:
+    """As :func:`infer_types`, each cell classified where it is read.
+
+    Only one row of vote counts for each column leaves a task, so long or
+    ever-different values are never shuffled.
+    """
+    return infer_types(cells.withColumn("occurrences", F.lit(1).cast("bigint")), threshold)
+
+
 def sample_per_column(cells: DataFrame, n: int = 1000, seed: int = 42, oversample: float = 3.0) -> DataFrame:
     """At most ``n`` non-missing cells per column, drawn without replacement by a seeded hash.
 

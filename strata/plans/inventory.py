@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.values import parse_date, to_double
+from strata.operators.graph import path_totals
 from strata.operators.relational import (any_nonzero, latest_per_key, money_sum, top_k,
                                          where_flags, with_lookup)
 from strata.plans.specs import read_table
@@ -239,3 +240,17 @@ def bom_where_used(spark: SparkSession, source_dir: str, as_of: str = AS_OF) ->
                                    read_table(spark, source_dir, "erp_bom_assembly"), as_of)
     return rows.groupBy("component_item_id", "assembly_id").agg(
         F.countDistinct("_bom").alias("bom_count"), money_sum(to_double("bomquantity")).alias("total_quantity"))
+
+
+def bom_explosion(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Everything each assembly needs on ``as_of``, through all levels of its bills of materials.
+
+    One row per assembly and item: min_level (fewest levels down to it), total_quantity (what
+    one assembly takes over all ways to the item; NULL where a quantity cannot be read or
+    assemblies contain each other) and is_leaf (whether the item is bought rather than built).
+    """
+    rows = bom_components_in_force(read_table(spark, source_dir, "erp_bom_revision"),
+                                   read_table(spark, source_dir, "erp_bom_component"),
+                                   read_table(spark, source_dir, "erp_bom_assembly"), as_of)
+    return path_totals(rows.select(F.col("assembly_id").alias("parent"), F.col("component_item_id").alias("item"),
+                                   to_double("bomquantity").alias("quantity"))).withColumnRenamed("parent", "assembly_id").withColumnRenamed("item", "item_id")

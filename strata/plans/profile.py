@@ -20,12 +20,13 @@ from pyspark.sql.window import Window
 
 from strata.operators import catalog
 from strata.operators.profiling import (class_votes, classify_distinct, column_flags, columns_with_data, completeness,
-                                        infer_types, manifest_document, sample_per_column, text_cells, value_counts,
+                                        infer_cell_types, manifest_document, sample_per_column, text_cells, value_counts,
                                         vote_types, write_document)
 from strata.operators.relational import union_by_name
 from strata.plans.silver import current_transactions_of
 from strata.plans.specs import CDC_TABLES, ERP_TABLES, read_table
 from strata.session import run_folder
+from strata.sources.lake import materialized
 
 RUN_COLUMN = "execution_date"
 
@@ -70,7 +71,7 @@ def infer_column_types(spark: SparkSession, source_dir: str, config_path: str |
     The config goes to ``config_path`` (default: a new folder under the
     shared root) as one JSON document that the silver merge can read back.
     """
-    inferred = infer_types(value_counts(erp_cells(spark, source_dir)))
+    inferred = materialized(infer_cell_types(erp_cells(spark, source_dir)), "inferred_types")
     write_document(type_config(inferred), config_path or os.path.join(run_folder(spark, "type_config"), "types"))
     return inferred
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.session import run_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -37,6 +39,12 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def list_entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``."""
+    fs, jpath = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging, scratch)."""
     fs, jpath = _fs(spark, path)
@@ -68,6 +76,17 @@ def write_snapshot(df: DataFrame, path: str, rebalance: bool = True) -> None:
     out.write.mode("errorifexists").parquet(path)
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared root and read back.
+
+    Steps that follow read the files, so neither a second use nor a lost executor
+    runs the steps before again.
+    """
+    path = os.path.join(run_folder(df.sparkSession, name), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_partitioned(df: DataFrame, path: str, keys: list[str], sort_within: list | None = None) -> None:
     """Append rows to a folder partitioned by ``keys``; an empty frame writes no partition.
 
