@@ -139,3 +139,11 @@ READABLE_DATE_SQL = (
     "WHEN regexp_full_match(trim({x}), '\\d{{4}}/\\d{{1,2}}/\\d{{1,2}}') "
     "THEN try_strptime(trim({x}), '%Y/%m/%d')::DATE END)"
 )
+
+# Numbers, whole numbers and flags read the same way in DuckDB SQL.
+READABLE_NUMBER_SQL = ("(CASE WHEN regexp_full_match(trim({x}), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+                       "AND isfinite(try_cast(trim({x}) AS DOUBLE)) THEN try_cast(trim({x}) AS DOUBLE) END)")
+READABLE_INTEGER_SQL = ("(CASE WHEN regexp_full_match(trim({x}), '[+-]?\\d+(\\.\\d*)?') "
+                        "THEN try_cast(regexp_extract(trim({x}), '[+-]?\\d+') AS BIGINT) END)")
+READABLE_FLAG_SQL = ("(CASE WHEN lower(trim({x})) IN ('t', 'true', 'y', 'yes', '1', 'si', 'verdadero') THEN TRUE "
+                     "WHEN lower(trim({x})) IN ('f', 'false', 'n', 'no', '0', 'falso') THEN FALSE END)")

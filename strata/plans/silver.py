@@ -7,9 +7,8 @@ typed by the table's spec (see ``plans.specs``) with the lenient casts of
 
 The merge is incremental over ``execution_date`` partitions.  Each run reads
 the partitions on or after the newest one it processed last time (the
-boundary partition is read again, which the distinct makes harmless), unions
-them with the current silver snapshot, writes the distinct result to a new
-snapshot folder and only then appends a watermark row naming it.
+boundary partition is read again, which is harmless), compares them with the
+silver rows of the same months, and appends those that are new.
 """
 
 from __future__ import annotations
@@ -17,20 +16,21 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.functions.values import cast_as, is_null_like, parse_date
-from strata.operators.relational import latest_per_key, position_by, union_common
+from strata.operators.relational import conform_columns, latest_per_key, position_by, union_common
 from strata.plans.specs import INVENTORY_BALANCE, ITEM, TRANSACTION, TableSpec, read_table
 from strata.session import run_folder
-from strata.sources.lake import ControlTable, new_snapshot_path, read_or_empty, write_snapshot
+from strata.sources.lake import ControlTable, append_partitioned
 
 SILVER_SPECS = {"erp_transaction": TRANSACTION, "erp_item": ITEM, "erp_inventory_balance": INVENTORY_BALANCE}
 
 WATERMARK_DDL = ("table_name string, snapshot_path string, last_bronze_execution_date date, "
-                 "partitions_read int, batch_rows bigint, total_records bigint, updated_at timestamp")
+                 "partitions_read int, batch_rows bigint, total_records bigint, updated_at timestamp, "
+                 "unlisted_columns string")
 
 
 def spec_ddl(spec: TableSpec) -> str:
@@ -45,9 +45,14 @@ def type_rows(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> Dat
     return df.select(*typed, *[F.col(k) for k in keep])
 
 
+def unlisted_columns(batch: DataFrame, spec: TableSpec) -> list[str]:
+    """Columns of a landed batch that the spec neither types nor drops."""
+    return [c for c in batch.columns if c not in spec.types and c not in spec.drop and c != spec.run_column]
+
+
 def clean_batch(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed, distinct rows of a landed batch (NULLs compare equal in the distinct)."""
-    return type_rows(batch, spec).distinct()
+    """Typed, distinct rows of a landed batch (NULLs compare equal in the distinct); unlisted columns stay text."""
+    return type_rows(batch, spec, keep=tuple(unlisted_columns(batch, spec))).distinct()
 
 
 def clean_bronze_batch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,21 +81,56 @@ def current_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental merge
 
+def month_column(spec: TableSpec) -> Column:
+    """The month of a row's modified date as text, ``none`` without one: the partition of silver that holds it.
+
+    Equal rows have equal dates, so a row can only be in its own month already.
+    """
+    if spec.modified_column is None:
+        return F.lit("none")
+    return F.coalesce(F.date_format(spec.modified_column, "yyyy-MM"), F.lit("none"))
+
+
+def new_rows(existing: DataFrame, arriving: DataFrame, spec: TableSpec) -> DataFrame:
+    """The distinct rows of ``arriving`` that ``existing`` lacks (NULLs equal), with their month.
+
+    ``existing`` is partitioned by ``month``; only the months that arrive are read.
+    """
+    months = [r[0] for r in arriving.select(month_column(spec)).distinct().collect()]
+    known = existing.where(F.col("month").isin(months)).drop("month")
+    return arriving.select(*known.columns).subtract(known).withColumn("month", month_column(spec))
+
+
 class SilverMergeJob:
-    """Keeps one silver table as snapshots under ``root`` with a watermark control table."""
+    """Keeps one silver table under ``root``: rows are appended, never rewritten.
+
+    Each run writes the rows that are new to a folder of its own and then names it in the
+    control table.  A run that stops in between leaves the table as it was.  Columns that the
+    spec does not list stay text; one that appears later is NULL in earlier rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, name: str | None = None):
         self.spark, self.root, self.spec = spark, root, spec
         self.name = name or spec.name
-        self.ddl = spec_ddl(spec)
+        self.path = os.path.join(root, self.name)
         self.control = ControlTable(spark, os.path.join(root, "_control", self.name), WATERMARK_DDL)
 
     def state(self):
         return self.control.latest(self.name)
 
+    def _unlisted(self, state) -> list[str]:
+        return [c for c in (state.unlisted_columns or "").split("\n") if c] if state else []
+
+    def _rows(self, unlisted: list[str]) -> DataFrame:
+        schema = ", ".join([spec_ddl(self.spec), *(f"`{c}` string" for c in unlisted), "month string"])
+        loads = [r.snapshot_path for r in self.control.rows().where("snapshot_path is not null").collect()]
+        if not loads:
+            return self.spark.createDataFrame([], schema)
+        names = self.spark.createDataFrame([], schema).columns
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*loads).select(*names)
+
     def current(self) -> DataFrame:
-        state = self.state()
-        return read_or_empty(self.spark, state.snapshot_path if state else None, self.ddl)
+        return self._rows(self._unlisted(self.state())).drop("month")
 
     def pending(self, bronze: DataFrame, until: str | None = None) -> DataFrame:
         """Rows of the partitions on or after the last processed one (all on the first run)."""
@@ -109,18 +149,19 @@ class SilverMergeJob:
         parts = [r[0] for r in batch.select(self.spec.run_column).distinct().collect()]
         if not parts:
             return None
-        typed = type_rows(batch, self.spec)
-        existing = self.current()
-        merged = existing.unionByName(typed).distinct()
-        snapshot = new_snapshot_path(self.root, self.name)
+        known = self._unlisted(state)
+        unlisted = [*known, *(c for c in unlisted_columns(batch, self.spec) if c not in known)]
+        arriving = type_rows(conform_columns(batch, unlisted), self.spec, keep=tuple(unlisted))
+        load = os.path.join(self.path, f"load={os.urandom(8).hex()}")
         counted = Observation(f"{self.name}_{os.urandom(4).hex()}")
-        write_snapshot(merged.observe(counted, F.count(F.lit(1)).alias("rows")), snapshot)
-        newest = max(parts)
+        fresh = new_rows(self._rows(unlisted), arriving, self.spec).observe(counted, F.count(F.lit(1)).alias("rows"))
+        append_partitioned(fresh, load, ["month"])
+        added = int(counted.get["rows"])
         row = {
-            "table_name": self.name, "snapshot_path": snapshot,
-            "last_bronze_execution_date": dt.date.fromisoformat(newest), "partitions_read": len(parts),
-            "batch_rows": None, "total_records": int(counted.get["rows"]),
-            "updated_at": dt.datetime.now(dt.timezone.utc),
+            "table_name": self.name, "snapshot_path": load if added else None,
+            "last_bronze_execution_date": dt.date.fromisoformat(max(parts)), "partitions_read": len(parts),
+            "batch_rows": None, "total_records": added + (state.total_records if state else 0),
+            "updated_at": dt.datetime.now(dt.timezone.utc), "unlisted_columns": "\n".join(unlisted),
         }
         self.control.append([row])
         return row

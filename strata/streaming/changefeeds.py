@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from strata.operators.scd2 import scd2_merge
-from strata.plans.silver import spec_ddl, type_rows
+from strata.plans.silver import new_rows, spec_ddl, type_rows
 from strata.plans.specs import TRANSACTION, TableSpec
 from strata.plans.warehouse import (CUSTOMER_DIM_DDL, ORDER_FACT_DDL, ORDER_LINE_FACT_DDL, PRODUCT_DIM_DDL,
                                     STAGED_CUSTOMER_DDL, STAGED_PRODUCT_DDL, _names, order_facts,
@@ -148,9 +148,7 @@ class SilverStream:
     is a set, so the order in which files arrive and how they are grouped
     into micro-batches do not change it, and a file read twice adds nothing.
 
-    Finding the rows already present is a semi-join of silver with the
-    micro-batch (the small side, which adaptive execution broadcasts), so
-    silver itself is scanned but not shuffled.
+    A micro-batch is compared with the silver rows of its own months only.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec = TRANSACTION, name: str | None = None):
@@ -171,12 +169,12 @@ class SilverStream:
 
     def committed(self, spark: SparkSession, state) -> DataFrame:
         if state is None or not path_exists(spark, self.path):
-            return spark.createDataFrame([], self.ddl)
-        rows = spark.read.schema(f"{self.ddl}, batch_id bigint").parquet(self.path)
+            return spark.createDataFrame([], f"{self.ddl}, month string")
+        rows = spark.read.schema(f"{self.ddl}, batch_id bigint, month string").parquet(self.path)
         return rows.where(F.col("batch_id") <= state.batch_id).drop("batch_id")
 
     def current(self) -> DataFrame:
-        return self.committed(self.spark, self.state())
+        return self.committed(self.spark, self.state()).drop("month")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state()
@@ -185,15 +183,10 @@ class SilverStream:
         spark = batch.sparkSession
         newest = F.max(F.to_date(F.col(self.spec.run_column))).cast("timestamp_ntz")
         m = batch.agg(F.count(F.lit(1)).alias("n"), newest.alias("last")).first().asDict()
-        arriving = type_rows(batch, self.spec).distinct().alias("a")
-        existing = self.committed(spark, state).alias("e")
-        same = [F.col(f"e.{c}").eqNullSafe(F.col(f"a.{c}")) for c in self.spec.columns]
-        present = existing.join(arriving, same, "left_semi").alias("p")
-        fresh = arriving.join(present, [F.col(f"a.{c}").eqNullSafe(F.col(f"p.{c}")) for c in self.spec.columns],
-                              "left_anti")
+        fresh = new_rows(self.committed(spark, state), type_rows(batch, self.spec), self.spec)
         written = Observation(f"{self.name}_new_{batch_id}_{os.urandom(4).hex()}")
         (fresh.observe(written, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}")))
+         .write.mode("overwrite").partitionBy("month").parquet(os.path.join(self.path, f"batch_id={batch_id}")))
         previous = state.total_records if state is not None else 0
         self._commit({
             "table_name": self.name, "snapshot_path": self.path, "batch_id": int(batch_id),
