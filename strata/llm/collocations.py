@@ -10,9 +10,9 @@ at the edges of a batch may go on in the next one or in another range; their wei
 given in parts and added up at the end.  A range may therefore end anywhere, even within
 the copies of a single path, and common phrases are spread like all others.
 
-Before that, a table of fixed size counts the words and word pairs that share a slot.  No
-phrase can be more frequent than the slots of its words and pairs, so paths end where one
-falls short.  This saves work while most slots stay below the limit, and never changes counts.
+Before that, a table of fixed size counts the phrases that share a slot.  No phrase can be
+more frequent than its slot, so paths end where one falls short.  This saves work while most
+slots stay below the limit, and never changes counts; give larger corpora more slots.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.llm.tables import saved, table
-from strata.llm.words import Words, cut, mix, run_hashes, slices, text_array
+from strata.llm.words import Words, cut, mix, slices, text_array
 
 MOST_WORDS = 5
-SLOTS = 1 << 23
+SLOTS = 1 << 25
 BLOCK = 1 << 14  # slots that are added up together
 SLICE_BYTES = 2 << 20
 SEPARATORS = bytes([0x20, *range(0x09, 0x0E), *b".,;:!?"])
@@ -51,15 +51,29 @@ class _Phrases:
         self.langs = batch.column("lang").dictionary_encode()
         self.lang = np.repeat(self.langs.indices.to_numpy(), words.counts)
         breaks = np.concatenate([[0], np.cumsum(_IS_BREAK[words.data])])
-        self.goes_on = breaks[words.ends[:-1]] == breaks[words.starts[1:]]
+        self.goes_on = np.zeros(len(words.starts), bool)
+        self.goes_on[:-1] = breaks[words.ends[:-1]] == breaks[words.starts[1:]]
         inner = words.first[(words.first > 0) & (words.first < len(words.starts))]
         self.goes_on[inner - 1] = False
         salts = mix(np.array([zlib.crc32(lang.encode()) for lang in self.langs.dictionary.to_pylist()], np.uint64))
         self.hashes = words.hashes() ^ salts[self.lang]
 
-    def slots(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The slot, out of ``n``, of each word and of each word with the next."""
-        return (self.hashes % np.uint64(n)).astype(np.int64), (run_hashes(self.hashes, 2) % np.uint64(n)).astype(np.int64)
+    def phrases(self, slots: int, full: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each size, the phrases of so many words: the places of their first words, their fingerprints and their slots.
+
+        With ``full``, only phrases in such slots, and longer ones that begin with them.
+        """
+        at, keys = np.arange(len(self.hashes)), self.hashes
+        for size in range(1, MOST_WORDS + 1):
+            if size > 1:
+                on = self.goes_on[at + size - 2]
+                at = at[on]
+                keys = mix(keys[on]) + self.hashes[at + size - 1]
+            places = (mix(keys) % np.uint64(slots)).astype(np.int64)
+            if full is not None:
+                kept = full[places]
+                at, keys, places = at[kept], keys[kept], places[kept]
+            yield size, at, keys, places
 
 
 def _slot_counts(batches: Iterator[pa.RecordBatch], least: int, n_slots: int) -> Iterator[pa.RecordBatch]:
@@ -69,21 +83,22 @@ def _slot_counts(batches: Iterator[pa.RecordBatch], least: int, n_slots: int) ->
         phrases = _Phrases(batch)
         for lang, n in zip(phrases.langs.dictionary.to_pylist(), np.bincount(phrases.lang, minlength=len(phrases.langs.dictionary))):
             totals[lang] = totals.get(lang, 0) + int(n)
-        words, pairs = phrases.slots(n_slots)
-        slots, times = np.unique(np.concatenate([words, pairs[phrases.goes_on]]), return_counts=True)
-        counts[slots] = np.minimum(counts[slots].astype(np.int64) + times, least)
+        for _, _, _, places in phrases.phrases(n_slots):
+            slots, times = np.unique(places, return_counts=True)
+            counts[slots] = np.minimum(counts[slots].astype(np.int64) + times, least)
     yield pa.RecordBatch.from_pydict({"block": [-1] * len(totals), "lang": list(totals), "n": list(totals.values()), "counts": [None] * len(totals)}, _SLOTS_SCHEMA)
-    blocks = [(n, part.tobytes()) for n, part in enumerate(counts.reshape(-1, BLOCK)) if part.any()]
+    blocks = [(n, pa.compress(part.tobytes(), "zstd", asbytes=True)) for n, part in enumerate(counts.reshape(-1, BLOCK)) if part.any()]
     yield pa.RecordBatch.from_pydict({"block": [n for n, _ in blocks], "lang": [None] * len(blocks), "n": [None] * len(blocks), "counts": [part for _, part in blocks]}, _SLOTS_SCHEMA)
 
 
 def _full_slots(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Which slots reach ``least`` over all shards, as bits for each block; equal blocks follow each other."""
+    kind = np.min_scalar_type(least)
     rows = (row for batch in batches for row in zip(batch.column("block").to_pylist(), batch.column("counts")))
     for block, parts in groupby(rows, key=lambda row: row[0]):
         total = np.zeros(BLOCK, np.int64)
         for _, counts in parts:
-            total += np.frombuffer(counts.as_buffer(), np.min_scalar_type(least))
+            total += np.frombuffer(pa.decompress(counts.as_buffer(), BLOCK * kind.itemsize, "zstd"), kind)
         yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "full": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
 
 
@@ -99,17 +114,10 @@ def _paths(batches: Iterator[pa.RecordBatch], full: Broadcast) -> Iterator[pa.Re
         words, n = phrases.words, len(phrases.hashes)
         if not n:
             continue
-        word_slots, pair_slots = phrases.slots(len(frequent))
-        goes_on = np.zeros(n, bool)
-        goes_on[:-1] = phrases.goes_on & frequent[pair_slots]
-        begins = frequent[word_slots]
-        length, key, more = np.ones(n, np.int64), phrases.hashes.copy(), goes_on & begins
-        for k in range(1, MOST_WORDS):
-            at = np.flatnonzero(more)
-            length[at] += 1
-            key[at] = mix(key[at]) + phrases.hashes[at + k]
-            more[at] = goes_on[at + k]
-        starts = np.flatnonzero(begins)
+        length, key = np.zeros(n, np.int64), np.zeros(n, np.uint64)
+        for size, at, keys, _ in phrases.phrases(len(frequent), frequent):
+            length[at], key[at] = size, keys
+        starts = np.flatnonzero(length)
         kind = phrases.lang[starts] * (MOST_WORDS + 1) + length[starts]
         _, first, weight = np.unique(mix(key[starts]) + kind.astype(np.uint64), return_index=True, return_counts=True)
         starts = starts[first]
