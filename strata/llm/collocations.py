@@ -36,6 +36,7 @@ MOST_WORDS = 5
 SLOTS = 1 << 25
 BLOCK = 1 << 14  # slots that are added up together
 SLICE_BYTES = 2 << 20
+HELD_PATHS = 1 << 20
 SEPARATORS = bytes([0x20, *range(0x09, 0x0E), *b".,;:!?"])
 BREAKS = bytes([*range(0x0A, 0x0E), *b".,;:!?"])  # no phrase goes on behind these
 _SLOTS_SCHEMA = pa.schema({"block": pa.int32(), "lang": pa.string(), "n": pa.int64(), "counts": pa.binary()})
@@ -102,6 +103,31 @@ def _full_slots(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "full": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
 
 
+def _joined(paths: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Paths of several slices with their weights added up, as many at a time as ``HELD_PATHS`` allows."""
+    held, waiting = None, []
+    for batch in paths:
+        waiting.append(batch)
+        if sum(map(len, waiting)) + (len(held) if held else 0) > HELD_PATHS:
+            held = _added(held, waiting)
+            waiting = []
+            if len(held) > HELD_PATHS // 2:
+                yield from held.to_batches()
+                held = None
+    if held or waiting:
+        yield from _added(held, waiting).to_batches()
+
+
+def _added(held: pa.Table | None, batches: list[pa.RecordBatch]) -> pa.Table:
+    table = pa.Table.from_batches([*(held.to_batches() if held else []), *batches])
+    return table.group_by(["lang", "path"], use_threads=False).aggregate([("weight", "sum")]).select(
+        ["lang", "path", "weight_sum"]).rename_columns(["lang", "path", "weight"])
+
+
+def _shard_paths(batches: Iterator[pa.RecordBatch], full: Broadcast) -> Iterator[pa.RecordBatch]:
+    return _joined(_paths(batches, full))
+
+
 def _paths(batches: Iterator[pa.RecordBatch], full: Broadcast) -> Iterator[pa.RecordBatch]:
     """The distinct paths of each slice of documents with their weights.
 
@@ -180,7 +206,7 @@ def phrase_counts(docs: DataFrame, least: int, slots: int = SLOTS) -> tuple[Data
     bits = bytearray(slots // 8)  # a bit for each slot, whatever the size of the corpus
     for row in blocks.collect():
         bits[row.block * BLOCK // 8:(row.block + 1) * BLOCK // 8] = row.full
-    paths = saved(texts.mapInArrow(partial(_paths, full=spark.sparkContext.broadcast(bytes(bits))), "lang string, path binary, weight long"), "paths")
+    paths = saved(texts.mapInArrow(partial(_shard_paths, full=spark.sparkContext.broadcast(bytes(bits))), "lang string, path binary, weight long"), "paths")
     # The last column lets a range end within the copies of one path.
     order = ["lang", "path", "copy"]
     states = (paths.withColumn("copy", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order).drop("copy")
