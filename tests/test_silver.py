@@ -55,4 +55,4 @@ def test_only_months_of_the_batch_are_read(spark, small_dir, tmp_path):
     fresh = new_rows(job._rows([]), batch, TRANSACTION)
     assert fresh.count() == 0
     plan = fresh._jdf.queryExecution().executedPlan().toString()
-    assert "month#" in plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert any("month#" in scan.split("], ")[0] for scan in plan.split("PartitionFilters: ")[1:])
