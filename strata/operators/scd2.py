@@ -82,6 +82,27 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, key: str, columns: Sequence[st
     return closed_history.select(*columns).unionByName(active).unionByName(new_versions)
 
 
+def merge_undated(dim: DataFrame, staged: DataFrame, key: str, columns: Sequence[str], seq: str = "seq",
+                  op: str = "cdc_operation", start: str = "record_start_ts", end: str = "record_end_ts",
+                  flag: str = "active_flag") -> DataFrame:
+    """The dimension after changes whose batch time is unknown (NULL ``record_start_ts``).
+
+    They count as older than all others: the newest such change of a key takes the place of
+    the key's version with unknown start, and ends where the first known change closed it.
+    """
+    late = latest_staged(staged, key, seq, start).where(F.col(op).isin(*CLOSING_OPS, *INSERTING_OPS))
+    closings = F.least(F.when(F.col(op).isin(*CLOSING_OPS), F.col(start)),
+                       F.when(F.col(flag) == 0, F.col(end) + F.expr("INTERVAL 1 SECOND")))
+    first_close = dim.groupBy(F.col(key).alias("_key")).agg(F.min(closings).alias("_close"))
+    versions = (late.where(F.col(op).isin(*INSERTING_OPS))
+                .join(first_close, F.col(key) == F.col("_key"), "left")
+                .withColumn(end, F.coalesce(one_second_before(F.col("_close")), open_end()))
+                .withColumn(flag, F.when(F.col("_close").isNull(), F.lit(1)).otherwise(F.lit(0))))
+    replaced = dim.where(F.col(start).isNull()).join(late.select(key), key, "left_anti")
+    return (dim.where(F.col(start).isNotNull()).select(*columns)
+            .unionByName(replaced.select(*columns)).unionByName(versions.select(*columns)))
+
+
 def latest_versions(dim: DataFrame, key: str, start: str = "record_start_ts") -> DataFrame:
     """The version with the latest start per key, active or not."""
     return latest_per_key(dim, [key], [F.col(start)])

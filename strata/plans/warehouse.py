@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from strata.functions.text import name_piece, row_hash
 from strata.operators import quality
 from strata.operators.relational import latest_per_key, money_sum, top_k
-from strata.operators.scd2 import latest_versions, open_end, scd2_merge, versions_as_of
+from strata.operators.scd2 import latest_versions, merge_undated, open_end, scd2_merge, versions_as_of
 from strata.plans.specs import read_table
 from strata.session import run_folder
 from strata.sources.lake import (ControlTable, append_partitioned, new_snapshot_path, read_or_empty,
                                  remove_own_folder, write_snapshot)
+from strata.sources.undated import UndatedChanges
 
 CUSTOMER_DIM_DDL = (
     "cdc_operation string, customer_id string, cust_email string, cust_phone string, cust_address string, "
@@ -211,18 +212,17 @@ FEED_COMPLETE = dt.datetime(9999, 12, 31)
 
 
 def pending_batches(rows: DataFrame, time_column: str, state, now: dt.datetime | None) -> DataFrame:
-    """Rows of the batches after the last applied one whose run time ``now`` has reached.
+    """Rows of the batches after the last applied one whose run time ``now`` (default: the clock, UTC) has reached.
 
     A batch is due once its landing day is over, so rows that land later that day
-    are never missed.  Rows without a landing time go with the first run.
+    are never missed.  Rows without a landing time are in no batch, see ``UndatedChanges``.
     """
     time = F.col(time_column)
-    due = time <= F.lit((now or dt.datetime.now()).isoformat(sep=" ")).cast("timestamp_ntz")
-    if state is None:
-        return rows.where(due | time.isNull())
-    if state.last_batch_ts is None:
-        return rows.where(due)
-    return rows.where(due & (time > F.lit(state.last_batch_ts.isoformat(sep=" ")).cast("timestamp_ntz")))
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    due = rows.where(time <= F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
+    if state is None or state.last_batch_ts is None:
+        return due
+    return due.where(time > F.lit(state.last_batch_ts.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 class DimensionJob:
@@ -233,6 +233,7 @@ class DimensionJob:
     result to a new snapshot folder, appends the state row naming it, and
     empties the staging folder.  A batch already applied is skipped on rerun;
     a run stopped before its state row leaves the previous snapshot current.
+    Changes without a landing time are merged by the first run that sees them.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, key: str, stage, dim_ddl: str, staged_ddl: str):
@@ -240,6 +241,7 @@ class DimensionJob:
         self.stage, self.dim_ddl, self.staged_ddl = stage, dim_ddl, staged_ddl
         self.columns = _names(dim_ddl)
         self.control = ControlTable(spark, os.path.join(root, "_control", name), CONTROL_DDL)
+        self.undated = UndatedChanges(spark, os.path.join(root, "_undated", name), self.control)
 
     def state(self):
         return self.control.latest(self.name)
@@ -252,7 +254,11 @@ class DimensionJob:
         """Apply the pending batches due at ``now`` (default: the clock); False when there were none."""
         state = self.state()
         start = F.col("record_start_ts")
+        snapshot = new_snapshot_path(self.root, self.name)
+        undated = self.undated.take(feed, snapshot)
         staged = pending_batches(self.stage(feed), "record_start_ts", state, now)
+        if undated is not None:
+            staged = staged.unionByName(self.stage(undated))
         staging = os.path.join(self.root, "_staging", f"{self.name}-{os.urandom(6).hex()}")
         seen = Observation(f"{self.name}_staged_{os.urandom(4).hex()}")
         staged.observe(seen, F.count(F.lit(1)).alias("n"), F.max(start).alias("last")).write.parquet(staging)
@@ -262,12 +268,14 @@ class DimensionJob:
             return False
         batch = self.spark.read.schema(self.staged_ddl).parquet(staging)
         current = read_or_empty(self.spark, state.snapshot_path if state else None, self.dim_ddl)
+        if undated is not None:
+            current = merge_undated(current, batch.where(start.isNull()), self.key, self.columns)
+            batch = batch.where(start.isNotNull())
         merged = scd2_merge(current, batch, self.key, self.columns)
-        snapshot = new_snapshot_path(self.root, self.name)
         written = Observation(f"{self.name}_rows_{os.urandom(4).hex()}")
         write_snapshot(merged.observe(written, F.count(F.lit(1)).alias("rows")), snapshot)
         self.control.append([{
-            "table_name": self.name, "snapshot_path": snapshot, "last_batch_ts": metrics["last"],
+            "table_name": self.name, "snapshot_path": snapshot, "last_batch_ts": metrics["last"] or (state and state.last_batch_ts),
             "batch_rows": int(metrics["n"]), "total_records": int(written.get["rows"]),
             "updated_at": dt.datetime.now(dt.timezone.utc),
         }])
@@ -281,7 +289,7 @@ class FactJob:
     Every load is written to a folder of its own (``load=<id>``), which a control
     row then names; readers take the named loads only.  What a run leaves behind
     that stops before its control row is never read, and the next run loads those
-    days again.
+    days again.  Changes without a landing time go with the first run that sees them.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, build, ddl: str, partition: str,
@@ -290,6 +298,7 @@ class FactJob:
         self.partition, self.sort_within = partition, sort_within
         self.path = os.path.join(root, name)
         self.control = ControlTable(spark, os.path.join(root, "_control", name), CONTROL_DDL)
+        self.undated = UndatedChanges(spark, os.path.join(root, "_undated", name), self.control)
 
     def table(self) -> DataFrame:
         loads = [r.snapshot_path for r in self.control.rows().select("snapshot_path").distinct().collect()]
@@ -301,15 +310,18 @@ class FactJob:
     def run(self, feed: DataFrame, now: dt.datetime | None = None) -> bool:
         """Append the pending batches due at ``now`` (default: the clock); False when there were none."""
         state = self.control.latest(self.name)
-        facts = pending_batches(self.build(feed), "ingestion_date", state, now)
         load = os.path.join(self.path, f"load={os.urandom(8).hex()}")
+        undated = self.undated.take(feed, load)
+        facts = pending_batches(self.build(feed), "ingestion_date", state, now)
+        if undated is not None:
+            facts = facts.unionByName(self.build(undated))
         append_partitioned(facts, load, [self.partition], self.sort_within)
         written = self.spark.read.schema(self.ddl).parquet(load).agg(
             F.count(F.lit(1)).alias("n"), F.max("ingestion_date").alias("last")).first()
         if not written.n:
             remove_own_folder(self.spark, load)
             return False
-        last = dt.datetime.combine(written.last, dt.time()) if written.last else None
+        last = dt.datetime.combine(written.last, dt.time()) if written.last else state and state.last_batch_ts
         self.control.append([{"table_name": self.name, "snapshot_path": load, "last_batch_ts": last,
                               "batch_rows": written.n, "total_records": None,
                               "updated_at": dt.datetime.now(dt.timezone.utc)}])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import warehouse
 from strata.streaming.changefeeds import CUSTOMER_FEED_DDL, ORDER_FEED_DDL
@@ -59,3 +60,19 @@ def test_every_change_is_loaded_once(spark, tmp_path, monkeypatch, make, feed, r
     assert midday.run(feed(spark, NOON), NOON)
     assert midday.run(feed(spark), warehouse.FEED_COMPLETE)
     assert _rows(midday, read) == expected
+
+
+@pytest.mark.parametrize("make,feed,read", CASES, ids=["facts", "dimension"])
+def test_changes_without_landing_time_are_loaded_by_the_run_that_first_sees_them(spark, tmp_path, make, feed, read):
+    def undated(seqs):  # made up: some changes come without a landing time
+        return feed(spark).withColumn("landed_at", F.when(~F.col("seq").isin(*seqs), F.col("landed_at")))
+
+    once = make(spark, str(tmp_path / "once"))
+    once.run(undated([1, 9, 13]), warehouse.FEED_COMPLETE)
+    thrice = make(spark, str(tmp_path / "thrice"))
+    assert thrice.run(undated([1, 9, 13]).where("seq not in (9, 13)"), NOON)
+    assert thrice.run(undated([1, 9, 13]).where("seq <> 13"), NOON)
+    assert thrice.run(undated([1, 9, 13]), warehouse.FEED_COMPLETE)
+    assert _rows(thrice, read) == _rows(once, read)
+    assert not thrice.run(undated([1, 9, 13]), warehouse.FEED_COMPLETE)
+    assert _rows(thrice, read) == _rows(once, read)
