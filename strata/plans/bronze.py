@@ -31,7 +31,8 @@ from strata.functions.values import READABLE_DATE_SQL, parse_date
 from strata.operators.relational import conform_columns, position_by, union_by_name
 from strata.plans.specs import ITEM, INVENTORY_BALANCE, TRANSACTION_MANIFEST, TRANSACTION_SUBTYPES, read_table
 from strata.session import run_folder
-from strata.sources.lake import ControlTable, list_folders, new_snapshot_path, path_exists, remove_own_folder
+from strata.sources.lake import (ControlTable, append_partitioned, list_folders, new_snapshot_path, path_exists,
+                                 remove_own_folder)
 
 RUN_COLUMN = "execution_date"
 MODIFIED_COLUMN = "lastmodifieddate"
@@ -309,9 +310,34 @@ def watermark_history(landed: DataFrame, types: Sequence[str] = TRANSACTION_SUBT
         F.coalesce(F.col("batch_rows"), F.lit(0)).cast("bigint").alias("total_records"))
 
 
+def catch_up_runs(spark: SparkSession, root: str, landed: DataFrame,
+                  types: Sequence[str] = TRANSACTION_SUBTYPES) -> ControlTable:
+    """Write the subtype rows of many daily runs at once, then the watermark rows that these runs leave.
+
+    The rows go to ``root``/transactions by type.  Only once they are written do their
+    watermarks join the control table, worked out from the rows as written.  Runs that the
+    control table has already are not written again.
+    """
+    control = ControlTable(spark, os.path.join(root, "_control", "bronze_watermarks"), BRONZE_WATERMARK_DDL)
+    done = control.rows().agg(F.max("last_execution_date")).first()[0]
+    pending = landed if done is None else landed.where(F.col(RUN_COLUMN) > F.lit(done.isoformat()))
+    if pending.isEmpty():
+        return control
+    load = os.path.join(root, "transactions", f"load={os.urandom(8).hex()}")
+    append_partitioned(pending, load, ["type"])
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in pending.dtypes)
+    history = watermark_history(spark.read.schema(schema).parquet(load), types)
+    before = control.rows().groupBy("table_name").agg(F.max("last_modified_date").alias("before"))
+    control.append_rows(history.join(before, "table_name", "left").select(
+        "table_name", "last_execution_date", F.greatest("last_modified_date", "before").alias("last_modified_date"),
+        "total_records", F.lit("succeeded").alias("status"), F.current_timestamp().alias("updated_at")))
+    return control
+
+
 def bronze_watermark_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    landed = read_table(spark, source_dir, "erp_transaction").select("type", RUN_COLUMN, MODIFIED_COLUMN)
-    return watermark_history(landed)
+    """The control table after all daily runs of the subtype extracts: one row for each type and run."""
+    control = catch_up_runs(spark, run_folder(spark, "bronze_runs"), read_table(spark, source_dir, "erp_transaction"))
+    return control.rows().select("table_name", "last_execution_date", "last_modified_date", "total_records")
 
 
 def _modified_stats(df: DataFrame, table: str, group: F.Column) -> DataFrame:

@@ -166,6 +166,44 @@ class SilverMergeJob:
         self.control.append([row])
         return row
 
+    def catch_up(self, bronze: DataFrame) -> None:
+        """Merge all days not merged yet at once, leaving the state rows that a run on each day would have left.
+
+        Each new row is stored with the first day that has it; the state rows follow from
+        the counts of these days once the rows are written.
+        """
+        state, run = self.state(), self.spec.run_column
+        batch = self.pending(bronze)
+        days = batch.select(run).distinct()
+        if state is not None:
+            days = days.where(F.col(run) > F.lit(state.last_bronze_execution_date.isoformat()))
+        first = days.agg(F.min(run)).first()[0]
+        if first is None:
+            return
+        known = self._unlisted(state)
+        unlisted = [*known, *(c for c in unlisted_columns(batch, self.spec) if c not in known)]
+        stored = self._rows(unlisted).drop("month")
+        arriving = type_rows(conform_columns(batch, [*unlisted, run]), self.spec, keep=(*unlisted, run))
+        fresh = (stored.withColumn(run, F.lit("")).unionByName(arriving).groupBy(*stored.columns)
+                 .agg(F.min(run).alias(run)).where(F.col(run) != "").withColumn("month", month_column(self.spec)))
+        load = os.path.join(self.path, f"load={os.urandom(8).hex()}")
+        append_partitioned(fresh, load, ["month"])
+        added = (self.spark.read.schema(f"`{run}` string").parquet(load)
+                 .groupBy(F.greatest(run, F.lit(first)).alias(run)).agg(F.count(F.lit(1)).alias("added")))
+        in_order = Window.orderBy(run)
+        last = F.lead(run).over(in_order).isNull()
+        self.control.append_rows(days.join(added, run, "left").select(
+            F.lit(self.name).alias("table_name"), F.when(last, F.lit(load)).alias("snapshot_path"),
+            F.to_date(run).alias("last_bronze_execution_date"),
+            F.when((F.col(run) == first) & F.lit(state is None), 1).otherwise(2).alias("partitions_read"),
+            F.lit(None).cast("bigint").alias("batch_rows"),
+            (F.lit(state.total_records if state else 0) + F.coalesce(F.sum("added").over(in_order), F.lit(0)))
+            .cast("bigint").alias("total_records"),
+            # State rows are told apart by time: the last day has the latest.
+            F.timestamp_add("MICROSECOND", -F.row_number().over(Window.orderBy(F.col(run).desc())), F.current_timestamp())
+            .alias("updated_at"),
+            F.lit("\n".join(unlisted)).alias("unlisted_columns")))
+
 
 def _merge_all(spark: SparkSession, source_dir: str, landing: str) -> DataFrame:
     spec = SILVER_SPECS[landing]
@@ -209,26 +247,10 @@ def merge_silver_common_columns(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def silver_watermark_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The watermark row of each daily silver run, replaying the runs from an empty table.
-
-    The distinct typed row count after run D is computed for every D at once:
-    each distinct typed row is counted at the first partition it occurs in,
-    and a running sum over the (few) partitions gives the table size.
-    """
-    landed = read_table(spark, source_dir, "erp_transaction")
-    typed = type_rows(landed, TRANSACTION, keep=("execution_date",))
-    first_seen = (typed.groupBy(*TRANSACTION.columns).agg(F.min("execution_date").alias("execution_date"))
-                  .groupBy("execution_date").agg(F.count(F.lit(1)).alias("new_rows")))
-    runs = landed.select("execution_date").distinct()
-    per_run = runs.join(first_seen, "execution_date", "left").fillna(0, ["new_rows"])
-    ordered = position_by(per_run, [F.col("execution_date")], "run")
-    upto = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
-    return ordered.select(
-        F.lit("transaction").alias("table_name"),
-        F.to_date("execution_date").alias("last_bronze_execution_date"),
-        F.when(F.col("run") == 1, F.lit(1)).otherwise(F.lit(2)).alias("partitions_read"),
-        F.sum("new_rows").over(upto).cast("bigint").alias("total_records"),
-    )
+    """The control table after a silver run on each day of the landed transactions."""
+    job = SilverMergeJob(spark, run_folder(spark, "silver_runs"), TRANSACTION)
+    job.catch_up(read_table(spark, source_dir, "erp_transaction"))
+    return job.control.rows().select("table_name", "last_bronze_execution_date", "partitions_read", "total_records")
 
 
 def dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -123,6 +123,10 @@ class ControlTable:
 
     def append(self, values: list[dict]) -> None:
         if values:
-            stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-            folder = os.path.join(self.path, f"append_{stamp}_{uuid.uuid4().hex[:8]}")
-            self.spark.createDataFrame(values, self.schema).coalesce(1).write.mode("errorifexists").parquet(folder)
+            self.append_rows(self.spark.createDataFrame(values, self.schema))
+
+    def append_rows(self, rows: DataFrame) -> None:
+        """Append state rows that Spark worked out, such as those of many runs caught up on at once."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        folder = os.path.join(self.path, f"append_{stamp}_{uuid.uuid4().hex[:8]}")
+        rows.coalesce(1).write.mode("errorifexists").parquet(folder)

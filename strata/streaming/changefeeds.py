@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from strata.operators.scd2 import scd2_merge
+from strata.operators.scd2 import merge_undated, scd2_merge
 from strata.plans.silver import new_rows, spec_ddl, type_rows
 from strata.plans.specs import TRANSACTION, TableSpec
 from strata.plans.warehouse import (CUSTOMER_DIM_DDL, ORDER_FACT_DDL, ORDER_LINE_FACT_DDL, PRODUCT_DIM_DDL,
@@ -231,18 +231,22 @@ class DimensionStream(SnapshotSink):
         staged_path = os.path.join(self.staged_root, f"batch_id={batch_id}")
         seen = Observation(f"{self.name}_staged_{batch_id}_{os.urandom(4).hex()}")
         (self.stage(batch).observe(seen, F.count(F.lit(1)).alias("n"), F.min(start).alias("first"),
-                                   F.max(start).alias("last"))
+                                   F.max(start).alias("last"), F.count_if(start.isNull()).alias("undated"))
          .write.mode("overwrite").parquet(staged_path))
         m = seen.get
         first, last, n = m.get("first"), m.get("last"), int(m.get("n") or 0)
         applied = state.last_batch_ts if state else None
         base, pending = state, spark.read.schema(self.staged_ddl).parquet(staged_path)
-        if first is not None and applied is not None and first <= applied:
+        rewinds = first is not None and applied is not None and first <= applied
+        if rewinds:
             base = self._rewind_base(first)
             history = spark.read.schema(f"{self.staged_ddl}, batch_id bigint").parquet(self.staged_root)
             lower = base.batch_id if base is not None else -1
             pending = history.where((F.col("batch_id") > lower) & (F.col("batch_id") <= batch_id)).drop("batch_id")
         current = read_or_empty(spark, base.snapshot_path if base else None, self.ddl)
+        if rewinds or m.get("undated"):
+            current = merge_undated(current, pending.where(start.isNull()), self.key, self.columns)
+            pending = pending.where(start.isNotNull())
         merged = scd2_merge(current, pending, self.key, self.columns)
         return merged, lambda: {"first_batch_ts": first, "last_batch_ts": _later(last, applied), "batch_rows": n}
 

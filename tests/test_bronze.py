@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import bronze
+from strata.plans.specs import read_table
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -82,3 +83,13 @@ def test_a_failed_extract_is_an_error():
     outcomes = [{"table_name": "a", "status": "succeeded", "error": None}, {"table_name": "b", "status": "failed", "error": "gone"}]
     with pytest.raises(RuntimeError, match=r"b \(gone\)"):
         bronze.all_succeeded(outcomes)
+
+
+def test_runs_caught_up_on_in_two_steps(spark, small_dir, tmp_path):
+    landed = read_table(spark, small_dir, "erp_transaction")
+    middle = sorted(r[0] for r in landed.select("execution_date").distinct().collect())[10]
+    columns = ["table_name", "last_execution_date", "last_modified_date", "total_records"]
+    for part in (landed.where(F.col("execution_date") <= middle), landed, landed):
+        control = bronze.catch_up_runs(spark, str(tmp_path), part)
+    assert sorted(map(repr, control.rows().select(columns).collect())) == sorted(
+        map(repr, bronze.watermark_history(landed).select(columns).collect()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans.silver import SilverMergeJob, clean_batch, new_rows, type_rows
 from strata.plans.specs import ITEM, TRANSACTION, read_table
@@ -56,3 +57,19 @@ def test_only_months_of_the_batch_are_read(spark, small_dir, tmp_path):
     assert fresh.count() == 0
     plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert any("month#" in scan.split("], ")[0] for scan in plan.split("PartitionFilters: ")[1:])
+
+
+def test_catching_up_leaves_the_state_of_daily_runs(spark, odd_dir, tmp_path):
+    landed = read_table(spark, odd_dir, "erp_item")
+    days = sorted(r[0] for r in landed.select("execution_date").distinct().collect())[:4]
+    landed = landed.where(F.col("execution_date").isin(days))
+    daily, at_once = SilverMergeJob(spark, str(tmp_path / "daily"), ITEM), SilverMergeJob(spark, str(tmp_path / "once"), ITEM)
+    for day in days:
+        daily.run(landed, day)
+    at_once.catch_up(landed.where(F.col("execution_date") <= days[1]))
+    at_once.catch_up(landed)
+    at_once.catch_up(landed)
+    columns = ["last_bronze_execution_date", "partitions_read", "total_records"]
+    assert _set(at_once.control.rows().select(columns)) == _set(daily.control.rows().select(columns))
+    assert _set(at_once.current()) == _set(daily.current())
+    assert at_once.state().last_bronze_execution_date.isoformat() == days[-1]
