@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import warehouse
-from strata.streaming.changefeeds import CUSTOMER_FEED_DDL, ORDER_FEED_DDL
+from strata.streaming.changefeeds import CUSTOMER_FEED_DDL, ORDER_FEED_DDL, customer_dimension_sink
 
 NOON = dt.datetime(2025, 3, 2, 12)
 
@@ -76,3 +76,12 @@ def test_changes_without_landing_time_are_loaded_by_the_run_that_first_sees_them
     assert _rows(thrice, read) == _rows(once, read)
     assert not thrice.run(undated([1, 9, 13]), warehouse.FEED_COMPLETE)
     assert _rows(thrice, read) == _rows(once, read)
+
+
+def test_stream_places_changes_without_landing_time_first(spark, tmp_path):
+    # Made up: change 9 comes without a landing time, in the second micro-batch.
+    feed = _customers(spark).withColumn("landed_at", F.when(F.col("seq") != 9, F.col("landed_at")))
+    sink = customer_dimension_sink(spark, str(tmp_path))
+    sink(feed.where("seq < 6"), 0)
+    sink(feed.where("seq >= 6"), 1)
+    assert _rows(sink, "current") == sorted(map(repr, warehouse.customer_dimension(feed).collect()))
