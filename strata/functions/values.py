@@ -108,6 +108,18 @@ def to_text(c) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
+def plain_number(c) -> Column:
+    """A double as the shortest decimal that reads back the same, without exponent or trailing zeros."""
+    number = _col(c)
+    text = number.cast("string")
+    plain = []
+    for places in (18, 1):
+        decimal = text.try_cast(f"decimal(38,{places})")
+        digits = F.regexp_replace(decimal.cast("string"), r"(\.\d*?)0+$", "$1")
+        plain.append(F.when(decimal.cast("double") == number, F.regexp_replace(digits, r"\.$", "")))
+    return F.coalesce(*plain, text)
+
+
 CASTERS = {
     "bigint": to_bigint,
     "long": to_bigint,

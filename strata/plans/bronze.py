@@ -69,6 +69,12 @@ def modified_since(df: DataFrame, watermark: str | dt.date | None, column: str =
     return df.where(parse_date(F.col(column)) >= F.lit(str(watermark)).cast("date"))
 
 
+def missing_as_text(df: DataFrame) -> DataFrame:
+    """Every column as text with ``null`` in place of NULL and ``nan``, for readers that expect no NULL; other text stays."""
+    return df.select(*(F.when(F.col(c).isNull() | (F.col(c).cast("string") == "nan"), F.lit("null")).otherwise(F.col(c).cast("string")).alias(c)
+                       for c in df.columns))
+
+
 @dataclass(frozen=True)
 class Extract:
     """One bronze table of a run: its rows, the columns to land and how it is selected."""
@@ -81,13 +87,17 @@ class Extract:
 
 
 class BronzeExtractJob:
-    """Appends extracts to ``<root>/<table>/execution_date=R`` and keeps their watermarks."""
+    """Appends extracts to ``<root>/<table>/execution_date=R`` and keeps their watermarks.
+
+    Missing values stay NULL unless ``null_text`` asks for the text ``null``.
+    """
 
     def __init__(self, spark: SparkSession, root: str, initial_watermarks: dict[str, str] | None = None,
-                 parallelism: int = 4):
+                 parallelism: int = 4, null_text: bool = False):
         self.spark, self.root = spark, root
         self.initial = dict(initial_watermarks or {})
         self.parallelism = parallelism
+        self.null_text = null_text
         self.control = ControlTable(spark, os.path.join(root, "_control", "bronze_watermarks"), BRONZE_WATERMARK_DDL)
         self.columns: dict[str, tuple[str, ...]] = {}
 
@@ -108,6 +118,8 @@ class BronzeExtractJob:
         selected = modified_since(ex.rows, watermark, ex.modified_column) if ex.incremental else ex.rows
         out = conform_columns(selected, ex.columns).select(*ex.columns, *[
             c for c in selected.columns if c not in ex.columns])
+        if self.null_text:
+            out = missing_as_text(out)
         self.columns[ex.table] = tuple(out.columns)
         leaf = os.path.join(self.table_path(ex.table), f"{RUN_COLUMN}={run_date}")
         existed = path_exists(self.spark, leaf)
@@ -142,6 +154,14 @@ class BronzeExtractJob:
         with ThreadPoolExecutor(max_workers=max(1, min(self.parallelism, len(extracts)))) as pool:
             return list(pool.map(lambda ex: self._guarded(ex, run_date), extracts))
 
+    def land_history(self, table: str, rows: DataFrame) -> None:
+        """Append rows of many runs at once, each to the partition that its run column names; watermarks stay as they are."""
+        values = rows.drop(RUN_COLUMN)
+        self.columns[table] = tuple(values.columns)
+        if self.null_text:
+            rows = missing_as_text(rows)
+        append_partitioned(rows, self.table_path(table), [RUN_COLUMN])
+
     def landed_columns(self, table: str) -> list[str]:
         """Columns of this run's extract, then any others in the table's files, whichever process wrote them."""
         landed = []
@@ -224,6 +244,17 @@ def ingest_bronze_entities(spark: SparkSession, source_dir: str, run_date: str =
     return union_by_name(frames)
 
 
+def bronze_with_null_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All landed transactions, items and stock positions in a bronze layer that spells missing values ``null``, read back as records."""
+    job = BronzeExtractJob(spark, run_folder(spark, "bronze_null_text"), null_text=True)
+    frames = []
+    for name in ("erp_transaction", "erp_item", "erp_inventory_balance"):
+        job.land_history(name, read_table(spark, source_dir, name))
+        landed = job.read(name)
+        frames.append(landed.select(F.lit(name).alias("table_name"), RUN_COLUMN, as_record(landed.drop(RUN_COLUMN).columns).alias("record")))
+    return union_by_name(frames)
+
+
 # ---------------------------------------------------------------- full-reload extract
 
 class FullSnapshotJob:
