@@ -76,7 +76,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same = ["version", "item", "shift"]  # an item laid over a text at one place
     possible = found.join(anchors, ["shingle", "shingle_size"]).withColumn("shift", F.expr("at - offset")).where(
         "shift + start >= 0 and shift + start + length <= n_words").groupBy(*same, "length", "shingle_size").agg(F.collect_set("start").alias("starts"))
-    present = found.join(shingles, ["shingle", "shingle_size"]).withColumn("shift", F.expr("at - offset")).groupBy(*same).agg(F.collect_set("offset").alias("offsets"))
+    possible = saved(possible, "possible")
+    # Only the shingles of windows that may be there are looked up, so one that many items and documents share multiplies nothing.
+    needed = F.expr("explode(array_distinct(flatten(transform(starts, s -> sequence(s, s + length - shingle_size)))))").alias("offset")
+    present = possible.select(*same, needed).join(shingles, ["item", "offset"]).withColumn("at", F.expr("shift + offset")).join(
+        found, ["version", "at", "shingle", "shingle_size"]).groupBy(*same).agg(F.collect_set("offset").alias("offsets"))
     whole = "filter(starts, s -> size(array_except(sequence(s, s + length - shingle_size), offsets)) = 0)"
     matches = possible.join(present, same).withColumn("whole", F.expr(whole)).where("size(whole) > 0").join(items.select("item", "item_id"), "item")
     covered = F.expr("flatten(transform(whole, s -> sequence(shift + s, shift + s + length - 1)))")

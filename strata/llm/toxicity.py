@@ -35,8 +35,8 @@ OTHER, END = "o", "."
 # The second transducer: the first pattern found in a clause names its kind.  The number
 # is the share of toxic texts assumed before any are counted.
 KINDS = [
-    ("reported", re.compile(r"R.{0,6}[IH]"), 0.3),
-    ("negated", re.compile(r"N.{0,2}[IH]"), 0.3),
+    ("reported", re.compile(r"R.{0,6}[IH]"), 0.2),
+    ("negated", re.compile(r"N.{0,2}[IH]"), 0.2),
     ("threat", re.compile(r"H.{0,2}T"), 0.9),
     ("aimed", re.compile(r"T.{0,4}I|I.{0,2}T"), 0.9),
     ("insult", re.compile(r"I"), 0.8),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.chat import chat_windows, read_windows
 from strata.llm.decontamination import find_contamination
-from strata.llm.mixing import mix_sources
+from strata.llm.mixing import copies_by_size, mix_sources, source_targets
 from strata.llm.quality import document_quality, quality_scores
 from strata.llm.tables import table
 from strata.llm.toxicity import Grammar, document_toxicity, learn_insults, toxicity_scores
@@ -26,6 +26,32 @@ def test_contamination_by_windows(spark):
         6: (3, 2, ["8"], True), None: (20, 20, ["7"], True)}
 
 
+def test_contamination_matches_brute_force(spark):
+    # Few different words and a shared opening, so that windows overlap, repeat and differ in single words.
+    random.seed(3)
+    opening = "how many of these words are there".split()
+    items = [(n, opening + random.choices("abc", k=random.randrange(0, 14))) for n in range(25)] + [(90, ["a", "b", "a"]), (91, ["zz"] * 15)]
+    docs = []
+    for n in range(80):
+        words = random.choices("abc", k=random.randrange(30))
+        for _ in range(n % 3):
+            part = list(random.choice(items)[1])
+            part[random.randrange(len(part))] = random.choice("abc") if random.random() < 0.4 else part[0]
+            words += part + random.choice(items)[1]
+        docs.append((n, words))
+    windows = {tuple(w[k:k + 13]): set() for _, w in items for k in range(max(1, len(w) - 12))}
+    for item, w in items:
+        for k in range(max(1, len(w) - 12)):
+            windows[tuple(w[k:k + 13])].add(str(item))
+    want = {}
+    for doc, w in docs:
+        found = [(k, window) for window in windows for k in range(len(w) - len(window) + 1) if tuple(w[k:k + len(window)]) == window]
+        want[doc] = (len(w), len({p for k, window in found for p in range(k, k + len(window))}), sorted(set().union(*(windows[x] for _, x in found))))
+    found = find_contamination(*(spark.createDataFrame([(n, " ".join(w), "x") for n, w in rows], f"{key} long, text string, words string")
+                                 for rows, key in ((docs, "doc_id"), (items, "item_id")))).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == want
+
+
 @pytest.mark.parametrize("budget, history", [(60, 20), (2048, 512)])
 def test_chat_windows_read_back(spark, budget, history):
     # Made up: texts with control strings, and turns longer than the budget.
@@ -66,6 +92,34 @@ def test_mix_meets_targets(spark):
     assert sorted(map(str, found)) == sorted(map(str, mix_sources(docs.repartition(5)).collect()))
 
 
+def test_mix_keeps_document_lengths(spark):
+    # Source a has long documents only, and more of it is wanted; at even rates within b the mix would become longer.
+    rows = [("a", 200 + n % 90) for n in range(60)] + [("b", 3 + n % 5) for n in range(3000)] + [("b", 200 + n % 90) for n in range(200)]
+    docs = spark.createDataFrame([(n, "w " * size, source, "x") for n, (source, size) in enumerate(rows)], "doc_id long, text string, source string, size string")
+    found = mix_sources(docs).collect()
+
+    def mean_class(words):
+        return sum(r[words] * (r["size"].bit_length() - 1) for r in found) / sum(r[words] for r in found)
+
+    assert mean_class("taken") == pytest.approx(mean_class("size"), abs=0.02)
+    for source in "ab":
+        own = [r for r in found if r.source == source]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.01)
+
+
+def test_targets_are_met_with_very_many_sizes(spark):
+    sizes = spark.range(1, 40_001).selectExpr("'a' as source", "id as size").union(spark.range(1, 900).selectExpr("null", "id * 50"))
+    taken = {r.source: r.taken for r in copies_by_size(sizes).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()}
+    targets = {r.source: r.target for r in source_targets(sizes).collect()}
+    assert taken == pytest.approx(targets, abs=50)
+
+
+def test_mix_of_nothing(spark):
+    assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+    found = mix_sources(spark.createDataFrame([(1, None, "a"), (2, "", None)], "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id, r["size"], r.taken) for r in found) == [(1, 0, 0), (2, 0, 0)]
+
+
 def test_url_rules(spark):
     urls = ["http://A.example.NET/en/1", "https://example.net/de/", "http://example.net", "x://b.example.com/de/?a=://c.net/", "https://notexample.com/de/", "net/", None, ""]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -100,3 +154,10 @@ def test_scores_without_labels(spark):
     labels = spark.createDataFrame([(1, None), (None, 1), (77, 0)], "doc_id long, label int")
     for scores in (quality_scores(docs, labels), toxicity_scores(docs, labels)):
         assert sorted(r.doc_id for r in scores.where("score between 0 and 1").collect()) == [1, 2, 3]
+
+
+def test_denied_and_reported_insults_are_no_toxicity_without_labels(spark):
+    # Made up: mild insults, the first two not aimed at anyone.
+    docs = spark.createDataFrame([(1, "He is not an idiot."), (2, "They called him an idiot."), (3, "You are an idiot.")], "doc_id long, text string")
+    scores = toxicity_scores(docs, spark.createDataFrame([], "doc_id long, label int"))
+    assert sorted((r.doc_id, r.score >= 0.3) for r in scores.collect()) == [(1, False), (2, False), (3, True)]
