@@ -17,18 +17,22 @@ from strata.plans.inventory import POSITION_KEY
 from strata.plans.specs import read_table
 
 
-def states_by_month(versions: DataFrame, keys: list[str], order: list[Column], value: str, last_month: Column) -> DataFrame:
-    """``value`` of each key's greatest version by ``order``, among those landed so far, for every month.
+def spans_by_month(versions: DataFrame, keys: list[str], order: list[Column], value: str, last_month: Column) -> DataFrame:
+    """``value`` of each key's greatest version by ``order``, among those landed so far, from ``month`` to ``until``.
 
-    Months are given by their first day, from the one in which the key first landed to
-    ``last_month``.
+    Months are given by their first day; the last span of a key ends with ``last_month``.
     """
     best = F.max(F.struct(*[o.alias(f"o{n}") for n, o in enumerate(order)], F.col(value).alias("value")))
     landed = versions.groupBy(*keys, F.trunc("execution_date", "month").alias("month")).agg(best.alias("best"))
     by_month = Window.partitionBy(*keys).orderBy("month")
     spans = landed.select(*keys, "month", F.max("best").over(by_month)["value"].alias(value), F.lead("month").over(by_month).alias("next"))
-    until = F.coalesce(F.add_months("next", -1), last_month)
-    return spans.where(F.col("month") <= until).select(*keys, value, F.explode(F.sequence("month", until, F.expr("interval 1 month"))).alias("month"))
+    return spans.withColumn("until", F.coalesce(F.add_months("next", -1), last_month)).where("month <= until").drop("next")
+
+
+def states_by_month(versions: DataFrame, keys: list[str], order: list[Column], value: str, last_month: Column) -> DataFrame:
+    """The same with a row for every month, from the one in which the key first landed to ``last_month``."""
+    spans = spans_by_month(versions, keys, order, value, last_month)
+    return spans.select(*keys, value, F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"))
 
 
 def month_end_stock(balances: DataFrame, items: DataFrame) -> DataFrame:

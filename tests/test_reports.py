@@ -13,6 +13,7 @@ from tests.oracle import assert_same_rows
 CASES = [(receivables.open_invoices, receivables.OPEN_INVOICES_SQL),
          (order_reports.customer_retention, order_reports.CUSTOMER_RETENTION_SQL),
          (order_reports.products_bought_together, order_reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
+         (order_reports.revenue_restatements, order_reports.REVENUE_RESTATEMENTS_SQL),
          (gold.load_gold_layer, gold.MONTHLY_ITEMS_SQL)]
 
 
