@@ -27,6 +27,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -126,7 +127,8 @@ class PagedQueryReader(DataSourceReader):
         step = self.pages_per_partition
         return [PageRange(p, min(p + step, pages) - 1, p + step >= pages) for p in range(0, pages, step)]
 
-    def read(self, partition: PageRange) -> Iterator[tuple]:
+    def read(self, partition: PageRange) -> Iterator[pa.RecordBatch]:
+        """The rows of the pages, one Arrow batch per page."""
         transport = self._transport()
         token = self.token or transport.token()
         columns = [f.name for f in self.schema.fields]
@@ -135,8 +137,9 @@ class PagedQueryReader(DataSourceReader):
             offset = number * self.page_size
             envelope, token = with_renewal(
                 lambda t: transport.page(self.query, offset, self.page_size, t), transport, token)
-            for item in envelope.get("items") or []:
-                yield tuple(_text(item.get(c)) for c in columns)
+            items = envelope.get("items") or []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_text(item.get(c)) for item in items], pa.string()) for c in columns], names=columns)
             if not envelope.get("hasMore") or (number >= partition.last and not partition.final):
                 break
             number += 1
