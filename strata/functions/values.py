@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Ogham space mark, the en quad to hair space block, line and paragraph
 # separators, narrow NBSP, medium mathematical space and the ideographic space.
 WS_CLASS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# The same characters as one text: trimming by it costs far less than by a pattern.
+WHITE_SPACE = "".join(map(chr, (*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 
 # Texts that the extractor writes for a missing value.
 NULL_TOKENS = ("null", "nan")
@@ -43,12 +46,12 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove Unicode white space (tabs included) from both ends."""
-    return F.regexp_replace(_col(c), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c) -> Column:
     """True when the text is empty or only white space; NULL stays NULL."""
-    return _col(c).rlike(f"^{WS_CLASS}*$")
+    return strip_ws(c) == ""
 
 
 def is_null_like(c) -> Column:
@@ -59,12 +62,19 @@ def is_null_like(c) -> Column:
 
 def parse_date(c) -> Column:
     """A real calendar day written d/M/yyyy, d-M-yyyy, yyyy-M-d or yyyy/M/d, else NULL."""
-    s = strip_ws(c)
+    return stripped_date(strip_ws(c))
+
+
+def stripped_date(s: Column) -> Column:
+    """As :func:`parse_date`, for text without white space around it.
+
+    All layouts have eight to ten characters; other texts are told apart without a pattern.
+    """
     expr = None
     for pattern, fmt in DATE_LAYOUTS:
         branch = F.try_to_date(s, fmt)
         expr = F.when(s.rlike(pattern), branch) if expr is None else expr.when(s.rlike(pattern), branch)
-    return expr
+    return F.when(F.length(s).between(8, 10) & (s.contains("/") | s.contains("-")), expr)
 
 
 def parse_day_first(c) -> Column:
@@ -75,9 +85,21 @@ def parse_day_first(c) -> Column:
 
 def to_double(c) -> Column:
     """A finite number written as a decimal or in E-notation, else NULL."""
-    s = strip_ws(c)
-    d = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return stripped_double(strip_ws(c))
+
+
+def stripped_double(s: Column) -> Column:
+    """As :func:`to_double`, for text without white space around it."""
+    return F.when(is_stripped_number(s), s.try_cast("double"))
+
+
+def is_stripped_number(s: Column) -> Column:
+    """Whether text without white space around it is a finite number; NULL for NULL.
+
+    Numbers sort from ``+`` to before ``:``, so words are told apart without the pattern.
+    """
+    written = (s >= "+") & (s < ":") & s.rlike(NUMBER_PATTERN)
+    return written & F.coalesce(F.abs(s.try_cast("double")) < F.lit(float("inf")), F.lit(False))
 
 
 def _to_integral(c, type_name: str) -> Column:

@@ -51,3 +51,10 @@ def test_to_text_keeps_blanks(spark):
 ])
 def test_classify_value(spark, text, kind):
     assert _apply(spark, classify_value, [text]) == [kind]
+
+
+def test_trimming_needs_no_pattern(spark):
+    texts = [" \t 1.5 \n", "a b", " 　", "", None, "x ", "\x1cq\x1f", "​z"]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string").select("i", values.strip_ws("v").alias("s"))
+    assert [r.s for r in got.orderBy("i").collect()] == ["1.5", "a b", "", "", None, "x", "q", "​z"]
+    assert "regexp" not in got._jdf.queryExecution().optimizedPlan().toString()
