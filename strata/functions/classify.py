@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strata.functions.values import NUMBER_PATTERN, _col, parse_date, strip_ws, to_double
+from strata.functions.values import NUMBER_PATTERN, _col, is_stripped_number, strip_ws, stripped_date, to_double
 
 # Boolean spellings the vote recognises, compared lower-cased.  Upper-case
 # ``T`` and ``F`` never match, because the value is lower-cased first.
 VOTE_BOOLEAN_TOKENS = ("true", "false", "yes", "no", "y", "n", "1", "0", "si", "verdadero", "falso")
+LONGEST_BOOLEAN = max(map(len, VOTE_BOOLEAN_TOKENS))
 
 # Texts that a CSV reader treats as missing (the pandas default list).
 CSV_MISSING_TOKENS = (
@@ -31,18 +32,22 @@ def is_number(c) -> Column:
 
 
 def has_fraction_or_exponent(c) -> Column:
-    s = strip_ws(c)
-    return s.contains(".") | F.lower(s).contains("e")
+    s = _col(c)  # white space around it holds none of these
+    return s.contains(".") | s.contains("e") | s.contains("E")
 
 
 def classify_value(c) -> Column:
     """The first class of date, boolean, int, double, string that the trimmed value fits."""
     s = strip_ws(c)
-    number = is_number(s)
+    return class_of(s, is_stripped_number(s), has_fraction_or_exponent(s))
+
+
+def class_of(s: Column, number: Column, fraction: Column) -> Column:
+    """As :func:`classify_value`, for trimmed text known to be a ``number`` or not and to have a ``fraction`` or not."""
     return (
-        F.when(parse_date(s).isNotNull(), F.lit("date"))
-        .when(F.lower(s).isin(*VOTE_BOOLEAN_TOKENS), F.lit("boolean"))
-        .when(number & ~has_fraction_or_exponent(s), F.lit("int"))
+        F.when(stripped_date(s).isNotNull(), F.lit("date"))
+        .when((F.length(s) <= LONGEST_BOOLEAN) & F.lower(s).isin(*VOTE_BOOLEAN_TOKENS), F.lit("boolean"))
+        .when(number & ~fraction, F.lit("int"))
         .when(number, F.lit("double"))
         .otherwise(F.lit("string"))
     )

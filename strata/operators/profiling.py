@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata.functions.classify import classify_value, has_fraction_or_exponent, is_number, is_vote_missing
-from strata.functions.values import strip_ws
+from strata.functions.classify import class_of, classify_value, has_fraction_or_exponent, is_number, is_vote_missing
+from strata.functions.values import is_stripped_number, strip_ws
 
 RUN_COLUMN = "execution_date"
 
@@ -115,10 +115,12 @@ def column_votes(counts: DataFrame) -> DataFrame:
     all values), without a second aggregation and a join.
     """
     v, n = F.col("value"), F.col("occurrences")
-    missing = is_vote_missing(v)
-    marked = counts.select(
-        "table_name", "column_name", n, missing.alias("_missing"), is_number(v).alias("_number"),
-        has_fraction_or_exponent(v).alias("_fraction"), F.when(~missing, classify_value(v)).alias("_class"))
+    # Each step is worked out once for a value, then used by name.
+    text = F.col("_text")
+    trimmed = counts.select("table_name", "column_name", n, is_vote_missing(v).alias("_missing"), strip_ws(v).alias("_text"))
+    read = trimmed.select("*", F.coalesce(is_stripped_number(text), F.lit(False)).alias("_number"), has_fraction_or_exponent(text).alias("_fraction"))
+    marked = read.select("table_name", "column_name", n, "_missing", "_number", "_fraction",
+                         F.when(~F.col("_missing"), class_of(text, F.col("_number"), F.col("_fraction"))).alias("_class"))
     m, num = F.col("_missing"), F.col("_number")
     stats = marked.groupBy("table_name", "column_name").agg(
         F.sum(F.when(~m, n).otherwise(0)).alias("non_missing"),
