@@ -33,6 +33,31 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return best.select(*[F.col(k) for k in keys], *[F.col(f"_m.{c}").alias(c) for c in payload]).select(*columns)
 
 
+def join_spread(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_keys: DataFrame,
+                rows_per_share: int = 200_000) -> DataFrame:
+    """Inner join on ``left_key = right_key`` that deals the work of frequent keys over many tasks.
+
+    A key with many rows on both sides gives their product, all in one task, even where
+    its input is small.  Such a key gets one share for every ``rows_per_share`` joined rows:
+    its left rows are dealt over the shares by their hash, its right rows go to each share.
+    ``left_keys`` holds one column, the keys that the rows of ``left`` come from; it need not
+    have their exact number, as it only decides how many shares there are.
+    """
+    many = (left_keys.toDF("_key").groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
+            .join(right.groupBy(F.col(right_key).alias("_key")).agg(F.count(F.lit(1)).alias("_m")), "_key")
+            .select("_key", F.ceil(F.col("_n") * F.col("_m") / rows_per_share).alias("_shares"))
+            .where(F.col("_shares") > 1))
+    # Every key here stands for more than rows_per_share joined rows, so there are few.
+    many = F.broadcast(many)
+    shares = F.coalesce(F.col("_shares"), F.lit(1))
+    dealt = (left.join(many, F.col(left_key) == F.col("_key"), "left")
+             .withColumn("_left_share", F.pmod(F.xxhash64(*left.columns), shares)).drop("_key", "_shares"))
+    copied = (right.join(many, F.col(right_key) == F.col("_key"), "left")
+              .withColumn("_right_share", F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1))).drop("_key", "_shares"))
+    on = (F.col(left_key) == F.col(right_key)) & (F.col("_left_share") == F.col("_right_share"))
+    return dealt.join(copied, on).drop("_left_share", "_right_share")
+
+
 def rank_top(df: DataFrame, order: Sequence[Column], n: int, rank_name: str = "rank") -> DataFrame:
     """Ranks 1..n of a global order (a top-k report); ``order`` must be unique."""
     w = Window.orderBy(*order)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import name_piece, row_hash
 from strata.operators import quality
-from strata.operators.relational import latest_per_key, money_sum, top_k
+from strata.operators.relational import join_spread, latest_per_key, money_sum, top_k
 from strata.operators.scd2 import latest_versions, merge_undated, open_end, scd2_merge, versions_as_of
 from strata.plans.specs import read_table
 from strata.session import run_folder
@@ -165,9 +165,11 @@ def build_sales_mart(orders: DataFrame, lines: DataFrame, products: DataFrame, c
 
     ``versions="latest"`` joins each key's latest version, active or not, so
     sales of deleted customers stay; ``"all"`` joins every version, which
-    multiplies a line by its dimension history.  Joins are plain equi-joins:
-    adaptive execution turns them into broadcast joins when a dimension turns
-    out small at run time and splits skewed keys otherwise.
+    multiplies a line by its dimension history; what a frequent product or
+    customer with a long history gives is dealt over many tasks.  The other
+    joins are plain equi-joins: adaptive execution turns them into broadcast
+    joins when a dimension turns out small at run time and splits skewed keys
+    otherwise.
     """
     if versions == "latest":
         products = latest_versions(products, "product_id")
@@ -181,9 +183,13 @@ def build_sales_mart(orders: DataFrame, lines: DataFrame, products: DataFrame, c
     p = products.select(F.col("product_id").alias("_pid"), "product_name", "brand_name", "product_category",
                         "product_price")
     c = customers.select("customer_id", "cust_city", "cust_country")
-    joined = (o.join(ln, o["order_id"] == ln["_line_order"])
-              .join(p, ln["_line_product"] == p["_pid"])
-              .join(c, o["order_customer_id"] == c["customer_id"]))
+    joined = o.join(ln, o["order_id"] == ln["_line_order"])
+    if versions == "all":
+        joined = join_spread(joined, p, "_line_product", "_pid", ln.select("_line_product"))
+        joined = join_spread(joined, c, "order_customer_id", "customer_id", o.select("order_customer_id"))
+    else:
+        joined = (joined.join(p, ln["_line_product"] == p["_pid"])
+                  .join(c, o["order_customer_id"] == c["customer_id"]))
     return joined.select(
         "order_id", "order_date", "payment_method", "order_platform", "order_month", "order_year",
         "order_details_id", "product_quantity", "product_name", "brand_name", "product_category",

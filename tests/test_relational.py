@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from strata.operators.relational import latest_per_key, money_sum, not_in, top_k, union_common
+from strata.operators.relational import join_spread, latest_per_key, money_sum, not_in, top_k, union_common
 from strata.sources.lake import append_partitioned
 
 
@@ -67,3 +67,18 @@ def test_partitions_are_written_in_order(spark, tmp_path):
     for file in (tmp_path / "sorted").glob("day=*/*.parquet"):
         values = [r.n for r in spark.read.parquet(str(file)).collect()]
         assert values == sorted(values, reverse=True)
+
+
+def test_join_spread_deals_a_frequent_key_and_keeps_every_pair(spark):
+    left = spark.createDataFrame([("hot", i) for i in range(400)] + [("cold", 1), ("cold", 1), (None, 2), ("alone", 3)], "k string, a int")
+    right = spark.createDataFrame([("hot", i) for i in range(30)] + [("cold", 7), ("cold", 7), (None, 8), ("other", 9)], "r string, b int")
+    got = join_spread(left, right.hint("shuffle_hash"), "k", "r", left.select("k"), rows_per_share=500)
+    assert got.columns == ["k", "a", "r", "b"]
+    want = left.join(right, F.col("k") == F.col("r"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small a result would be put together again
+    try:
+        per_task = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(per_task) < 12_000  # a plain join leaves all 12,000 rows of the frequent key in one task
