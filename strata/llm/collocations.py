@@ -192,13 +192,22 @@ def _states(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
                 ["lang", "phrase", "size", "n"])
 
 
+def _shards(texts: DataFrame) -> DataFrame:
+    """``texts`` in at most as many parts as the cluster has cores.
+
+    Each part has most of the frequent phrases, so their paths would otherwise be
+    repeated once more for every file or split that the corpus grows by.
+    """
+    return texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+
+
 def phrase_counts(docs: DataFrame, least: int, slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``MOST_WORDS`` words that occur ``least`` times in a language, and the words of each language.
 
     The first has lang, phrase, size (its words) and n, the second lang and n.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col("text"), F.lit("")).alias("text"), F.coalesce(F.col("lang"), F.lit("und")).alias("lang"))
+    texts = _shards(docs.select(F.coalesce(F.col("text"), F.lit("")).alias("text"), F.coalesce(F.col("lang"), F.lit("und")).alias("lang")))
     full = saved(texts.mapInArrow(partial(_slot_counts, least=least, n_slots=slots), "block int, lang string, n long, counts binary"), "slot-counts")
     totals = full.where("block < 0").groupBy("lang").agg(F.sum("n").alias("n"))
     blocks = (full.where("block >= 0").select("block", "counts").repartition("block").sortWithinPartitions("block")

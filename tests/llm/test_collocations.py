@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from strata.llm import collocations as module
 from strata.llm.collocations import BLOCK, SLOTS, collocations, document_collocations
 from strata.llm.tables import table
 
@@ -46,6 +47,17 @@ def test_small_documents(spark, slots):
     assert collocations(frame.limit(0)).collect() == []
 
 
+def test_paths_do_not_multiply_with_the_parts_of_the_corpus(spark, monkeypatch):
+    steps = {}
+    monkeypatch.setattr(module, "saved", lambda df, name, save=module.saved: steps.setdefault(name, save(df, name)))
+    cores = spark.sparkContext.defaultParallelism
+    docs = [("one two three four five six " * 30, "en")] * (8 * cores)  # made up
+    frame = spark.createDataFrame(docs, "text string, lang string").repartition(4 * cores)
+    assert sorted(map(tuple, collocations(frame, least=20).collect())) == plain_collocations(docs, 20)
+    paths = steps["paths"]
+    assert 0 < paths.count() <= cores * paths.select("lang", "path").distinct().count()
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_all_documents(spark, data_root, name):
     docs = [tuple(r) for r in table(spark, f"{data_root}/{name}", "documents").select("text", "lang").collect()]
