@@ -12,7 +12,7 @@ except results whose size is bounded by the number of columns.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,8 @@ CLASS_NAMES = (*VOTE_ORDER, "string")
 def text_cells(df: DataFrame, table: str, exclude: Sequence[str] = (RUN_COLUMN,)) -> DataFrame:
     """Every cell of ``df`` as ``(table_name, column_name, value)``, the value in its text form."""
     columns = [c for c in df.columns if c not in exclude]
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns])
+    cells = (F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns])
+             if columns else F.lit(None).cast("array<struct<column_name:string,value:string>>"))
     return df.select(F.inline(cells)).select(F.lit(table).alias("table_name"), "column_name", "value")
 
 
@@ -94,7 +95,7 @@ def vote_types(flags: DataFrame, votes: DataFrame, threshold: float = VOTE_THRES
     return _decide(flags.join(votes, ["table_name", "column_name"], "left"), threshold)
 
 
-def _decide(joined: DataFrame, threshold: float) -> DataFrame:
+def _decide(joined: DataFrame, threshold: float, kept: Sequence[str] = ()) -> DataFrame:
     float_column = F.col("float_column")
     voters = F.coalesce(F.col("voters"), F.lit(0)).cast("bigint")
     final = {}
@@ -102,24 +103,26 @@ def _decide(joined: DataFrame, threshold: float) -> DataFrame:
         raw = F.coalesce(F.col(f"{name}_votes"), F.lit(0)).cast("bigint")
         final[name] = F.when(float_column, voters if name == "double" else F.lit(0).cast("bigint")).otherwise(raw)
     shaped = joined.select("table_name", "column_name", F.col("non_missing").cast("bigint").alias("non_missing"),
-                           *[final[name].alias(f"{name}_votes") for name in CLASS_NAMES], voters.alias("voters"))
+                           *[final[name].alias(f"{name}_votes") for name in CLASS_NAMES], voters.alias("voters"), *kept)
     winner = _winner({name: F.col(f"{name}_votes") for name in VOTE_ORDER}, F.col("voters"), threshold)
     return shaped.select("table_name", "column_name", "non_missing",
-                         *[f"{name}_votes" for name in CLASS_NAMES], "voters", winner.alias("inferred_type"))
+                         *[f"{name}_votes" for name in CLASS_NAMES], "voters", winner.alias("inferred_type"), *kept)
 
 
-def column_votes(counts: DataFrame) -> DataFrame:
+def column_votes(counts: DataFrame, figures: Mapping[str, Column] | None = None) -> DataFrame:
     """Column flags and class votes of every column in one aggregation over the value counts.
 
     The same figures as :func:`column_flags` and :func:`class_votes` (over
-    all values), without a second aggregation and a join.
+    all values), without a second aggregation and a join.  ``figures`` are
+    further aggregates by name, over ``value`` and ``_text``, the trimmed value.
     """
+    figures = figures or {}
     v, n = F.col("value"), F.col("occurrences")
     # Each step is worked out once for a value, then used by name.
     text = F.col("_text")
-    trimmed = counts.select("table_name", "column_name", n, is_vote_missing(v).alias("_missing"), strip_ws(v).alias("_text"))
+    trimmed = counts.select("table_name", "column_name", v, n, is_vote_missing(v).alias("_missing"), strip_ws(v).alias("_text"))
     read = trimmed.select("*", F.coalesce(is_stripped_number(text), F.lit(False)).alias("_number"), has_fraction_or_exponent(text).alias("_fraction"))
-    marked = read.select("table_name", "column_name", n, "_missing", "_number", "_fraction",
+    marked = read.select("table_name", "column_name", v, "_text", n, "_missing", "_number", "_fraction",
                          F.when(~F.col("_missing"), class_of(text, F.col("_number"), F.col("_fraction"))).alias("_class"))
     m, num = F.col("_missing"), F.col("_number")
     stats = marked.groupBy("table_name", "column_name").agg(
@@ -127,24 +130,28 @@ def column_votes(counts: DataFrame) -> DataFrame:
         F.sum(F.when(m, n).otherwise(0)).alias("missing"),
         F.sum(F.when(~m & ~num, n).otherwise(0)).alias("non_numbers"),
         F.sum(F.when(~m & num & F.col("_fraction"), n).otherwise(0)).alias("fractions"),
-        *[F.sum(F.when(F.col("_class") == name, n).otherwise(0)).alias(f"{name}_votes") for name in CLASS_NAMES])
+        *[F.sum(F.when(F.col("_class") == name, n).otherwise(0)).alias(f"{name}_votes") for name in CLASS_NAMES],
+        *[figure.alias(name) for name, figure in figures.items()])
     float_column = (F.col("non_numbers") == 0) & ((F.col("fractions") > 0) | (F.col("missing") > 0))
     return stats.select("table_name", "column_name", "non_missing", float_column.alias("float_column"),
-                        F.col("non_missing").alias("voters"), *[f"{name}_votes" for name in CLASS_NAMES])
+                        F.col("non_missing").alias("voters"), *[f"{name}_votes" for name in CLASS_NAMES], *figures)
+
 
+def infer_types(counts: DataFrame, threshold: float = VOTE_THRESHOLD, figures: Mapping[str, Column] | None = None) -> DataFrame:
+    """Vote over every value of every column (see :func:`column_flags` and the class rule).
 
-def infer_types(counts: DataFrame, threshold: float = VOTE_THRESHOLD) -> DataFrame:
-    """Vote over every value of every column (see :func:`column_flags` and the class rule)."""
-    return _decide(column_votes(counts), threshold).drop("voters")
+    ``figures`` of the same pass (see :func:`column_votes`) follow as columns.
+    """
+    return _decide(column_votes(counts, figures), threshold, list(figures or ())).drop("voters")
 
 
-def infer_cell_types(cells: DataFrame, threshold: float = VOTE_THRESHOLD) -> DataFrame:
+def infer_cell_types(cells: DataFrame, threshold: float = VOTE_THRESHOLD, figures: Mapping[str, Column] | None = None) -> DataFrame:
     """As :func:`infer_types`, each cell classified where it is read.
 
     Only one row of vote counts for each column leaves a task, so long or
     ever-different values are never shuffled.
     """
-    return infer_types(cells.withColumn("occurrences", F.lit(1).cast("bigint")), threshold)
+    return infer_types(cells.withColumn("occurrences", F.lit(1).cast("bigint")), threshold, figures)
 
 
 def sample_per_column(cells: DataFrame, n: int = 1000, seed: int = 42, oversample: float = 3.0) -> DataFrame:
